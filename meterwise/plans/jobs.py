@@ -187,3 +187,203 @@ def revenue_rollup_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_cube_vendor_payment_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_cube_vendor_payment_category(processed_rows(spark, tables_dir))
+
+
+# ---- raw data quality --------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column: NULL, NaN and unreadable counts."""
+    from meterwise.operators.quality import data_quality_report as report
+
+    return report(raw_trips(spark, tables_dir))
+
+
+def late_landed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated records that landed more than four days after pickup."""
+    from meterwise.operators.quality import late_landed_trips as late
+
+    return late(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
+
+
+def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids with several distinct versions and the columns that differ."""
+    from meterwise.operators.quality import duplicate_trip_report as report
+
+    return report(raw_trips(spark, tables_dir))
+
+
+def total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated trips whose total disagrees with the sum of charges."""
+    from meterwise.operators.quality import total_amount_mismatch as mismatch
+
+    return mismatch(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
+
+
+def negative_duration_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips with a drop-off before the pickup."""
+    from meterwise.operators.quality import negative_duration_trips as negative
+
+    return negative(valid_trips(spark, tables_dir))
+
+
+# ---- zones -------------------------------------------------------------------
+
+def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "taxi_zones")
+
+
+def zone_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import zones
+
+    return zones.zone_revenue_ranking(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def dropoff_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import zones
+
+    return zones.dropoff_zone_by_coordinates(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def coordinate_zone_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import zones
+
+    return zones.coordinate_zone_mismatch(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import zones
+
+    return zones.zone_pair_flows(valid_trips(spark, tables_dir))
+
+
+def top_zone_pairs_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import zones
+
+    flows = zones.zone_pair_flows(valid_trips(spark, tables_dir))
+    return zones.top_zone_pairs_per_borough(flows, _zones(spark, tables_dir))
+
+
+def borough_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import zones
+
+    return zones.borough_monthly_revenue(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+# ---- corrections -------------------------------------------------------------
+
+def _corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_table(spark, tables_dir, "trip_corrections")
+
+
+def latest_correction_per_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import corrections
+
+    return corrections.latest_correction_per_trip(_corrections(spark, tables_dir))
+
+
+def merge_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated trips with the corrections feed applied."""
+    from meterwise.operators import corrections
+
+    trips = cleaning.dedup_rows(raw_trips(spark, tables_dir)).select(*RAW_COLUMNS)
+    return corrections.merge_trip_corrections(trips, _corrections(spark, tables_dir))
+
+
+def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections of unknown trips, written to a review table and read back."""
+    from meterwise.operators import corrections
+    from meterwise.session import materialize
+
+    orphans = corrections.orphan_corrections(
+        _corrections(spark, tables_dir), raw_trips(spark, tables_dir)
+    )
+    return materialize(orphans, "orphan-corrections-review")
+
+
+def trip_fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import corrections
+
+    return corrections.trip_fare_history(_corrections(spark, tables_dir))
+
+
+# ---- sketches, samples, graphs -------------------------------------------------
+
+def fare_quantiles_by_category_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import sketches
+
+    return sketches.fare_quantiles_by_category_approx(processed_rows(spark, tables_dir))
+
+
+def duration_percentiles_by_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import sketches
+
+    return sketches.duration_percentiles_by_hour_approx(processed_rows(spark, tables_dir))
+
+
+def approx_distinct_pickup_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import sketches
+
+    return sketches.approx_distinct_pickup_zones_per_day(valid_trips(spark, tables_dir))
+
+
+def top_pickup_zones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import sketches
+
+    return sketches.top_pickup_zones(valid_trips(spark, tables_dir))
+
+
+def stratified_trip_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A 1% Bernoulli sample of processed trips, drawn within each trip category."""
+    from meterwise.operators import sketches
+
+    return sketches.stratified_sample(transform(spark, tables_dir).table, "trip_category", 0.01, seed)
+
+
+def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of zones over the trip flow graph."""
+    from meterwise.operators import graph
+
+    return graph.pagerank(graph.flow_edges(valid_trips(spark, tables_dir)))
+
+
+# ---- models and anomalies ------------------------------------------------------
+
+def kmeans_dropoff_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight drop-off hotspots from k-means over valid trips' drop-off points."""
+    from meterwise.operators import learning
+
+    return learning.kmeans_hotspots(learning.dropoff_points(valid_trips(spark, tables_dir)), k=8)
+
+
+def _model_path(spark: SparkSession, name: str) -> str:
+    from meterwise.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def fare_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import learning
+
+    return learning.fare_amount_model(processed_rows(spark, tables_dir), _model_path(spark, "fare-model"))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import learning
+
+    return learning.trip_duration_model(
+        processed_rows(spark, tables_dir), _model_path(spark, "duration-model")
+    )
+
+
+def tip_percentage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.operators import learning
+
+    return learning.tip_percentage_model(processed_rows(spark, tables_dir), _model_path(spark, "tip-model"))
+
+
+def fare_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips whose fare is implausible for their distance, duration and rate code."""
+    from meterwise.operators.anomalies import fare_anomalies
+
+    return fare_anomalies(cleaning.cleaned_trips(raw_trips(spark, tables_dir)))

@@ -219,3 +219,120 @@ SELECT trip_id, landed_at,
        ELSE 'passengers_below_one' END AS reason
 FROM ({_CAST} FROM (SELECT DISTINCT * FROM trip_records))
 WHERE NOT coalesce(fare_amount >= 0 AND trip_distance >= 0 AND passenger_count >= 1, false)"""
+
+
+
+LATE_LANDED_TRIPS_SQL = f"""
+SELECT trip_id, landed_at, pickup_datetime,
+  (epoch_us(landed_at) - epoch_us(pickup_datetime)) / 3.6e9 AS lateness_hours
+FROM ({_CAST} FROM (SELECT DISTINCT * FROM trip_records))
+WHERE pickup_datetime IS NOT NULL
+  AND (epoch_us(landed_at) - epoch_us(pickup_datetime)) / 3.6e9 > 96"""
+
+TOTAL_AMOUNT_MISMATCH_SQL = """
+SELECT trip_id, landed_at, total_amount,
+  fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge AS components,
+  total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount
+                  + improvement_surcharge) AS difference
+FROM (SELECT DISTINCT * FROM trip_records)
+WHERE total_amount IS NOT NULL AND NOT isnan(total_amount)
+  AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+  AND extra IS NOT NULL AND NOT isnan(extra)
+  AND mta_tax IS NOT NULL AND NOT isnan(mta_tax)
+  AND tip_amount IS NOT NULL AND NOT isnan(tip_amount)
+  AND tolls_amount IS NOT NULL AND NOT isnan(tolls_amount)
+  AND improvement_surcharge IS NOT NULL AND NOT isnan(improvement_surcharge)
+  AND abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount
+                          + improvement_surcharge)) > 0.005"""
+
+NEGATIVE_DURATION_TRIPS_SQL = f"""WITH {_VALID_CTE}
+SELECT trip_id, landed_at, VendorID, pickup_datetime, dropoff_datetime,
+  date_diff('second', pickup_datetime, dropoff_datetime) / 60e0 AS trip_duration_minutes
+FROM valid WHERE date_diff('second', pickup_datetime, dropoff_datetime) < 0"""
+
+ZONE_REVENUE_RANKING_SQL = f"""WITH {_VALID_CTE},
+z AS (SELECT zone_id, borough, zone_name, count(*) AS trips, sum(fare_amount::DOUBLE) AS fare_sum
+      FROM valid JOIN taxi_zones ON PULocationID = zone_id
+      WHERE NOT isnan(fare_amount) GROUP BY 1, 2, 3)
+SELECT *, (rank() OVER (PARTITION BY borough ORDER BY fare_sum DESC))::INT AS borough_rank FROM z"""
+
+DROPOFF_ZONE_BY_COORDINATES_SQL = f"""WITH {_VALID_CTE},
+v AS (SELECT row_number() OVER () AS rid, * FROM valid),
+m AS (SELECT rid, zone_id, (max_latitude - min_latitude) * (max_longitude - min_longitude) AS area
+      FROM v JOIN taxi_zones ON dropoff_latitude BETWEEN min_latitude AND max_latitude
+        AND dropoff_longitude BETWEEN min_longitude AND max_longitude),
+best AS (SELECT rid, arg_min(zone_id, (area, zone_id)) AS zone_id FROM m GROUP BY rid)
+SELECT trip_id, landed_at, best.zone_id::INT AS dropoff_zone_id
+FROM v LEFT JOIN best USING (rid)"""
+
+COORDINATE_ZONE_MISMATCH_SQL = f"""WITH {_VALID_CTE}
+SELECT trip_id, landed_at, DOLocationID, dropoff_latitude, dropoff_longitude
+FROM valid JOIN taxi_zones ON DOLocationID = zone_id
+WHERE dropoff_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL
+  AND NOT (dropoff_latitude = 0 AND dropoff_longitude = 0)
+  AND min_latitude IS NOT NULL AND max_latitude IS NOT NULL
+  AND min_longitude IS NOT NULL AND max_longitude IS NOT NULL
+  AND NOT (dropoff_latitude BETWEEN min_latitude AND max_latitude
+           AND dropoff_longitude BETWEEN min_longitude AND max_longitude)"""
+
+ZONE_PAIR_FLOWS_SQL = f"""WITH {_VALID_CTE}
+SELECT PULocationID, DOLocationID, count(*) AS trips,
+  avg(fare_amount::DOUBLE) FILTER (WHERE NOT isnan(fare_amount)) AS avg_fare,
+  avg(date_diff('second', pickup_datetime, dropoff_datetime) / 60e0) AS avg_duration_minutes
+FROM valid WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2"""
+
+TOP_ZONE_PAIRS_PER_BOROUGH_SQL = f"""WITH {_VALID_CTE},
+f AS (SELECT PULocationID, DOLocationID, count(*) AS trips FROM valid
+      WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT borough, (row_number() OVER (PARTITION BY borough
+        ORDER BY trips DESC, PULocationID, DOLocationID))::INT AS pair_rank,
+        PULocationID, DOLocationID, trips
+      FROM f JOIN taxi_zones ON PULocationID = zone_id)
+SELECT * FROM r WHERE pair_rank <= 5"""
+
+BOROUGH_MONTHLY_REVENUE_SQL = f"""WITH {_VALID_CTE}
+SELECT borough, date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(*) AS trips,
+  sum(fare_amount::DOUBLE) AS fare_sum
+FROM valid JOIN taxi_zones ON PULocationID = zone_id
+WHERE pickup_datetime IS NOT NULL AND NOT isnan(fare_amount) GROUP BY 1, 2"""
+
+_NORM_CORRECTIONS = """(SELECT DISTINCT correction_id, trip_id, upper(trim(op)) AS op, fare_amount,
+   tip_amount, payment_type, corrected_at FROM trip_corrections)"""
+
+LATEST_CORRECTION_PER_TRIP_SQL = f"""
+SELECT trip_id, correction_id, op, fare_amount, tip_amount, payment_type, corrected_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trip_id
+        ORDER BY corrected_at DESC, correction_id DESC) AS rn FROM {_NORM_CORRECTIONS})
+WHERE rn = 1"""
+
+MERGE_TRIP_CORRECTIONS_SQL = f"""
+WITH c AS {_NORM_CORRECTIONS},
+e AS (
+  SELECT trip_id AS t,
+    bool_or(op = 'D') AS deleted,
+    arg_max(fare_amount, (corrected_at, correction_id))
+      FILTER (WHERE op = 'U' AND fare_amount IS NOT NULL) AS new_fare,
+    arg_max(tip_amount, (corrected_at, correction_id))
+      FILTER (WHERE op = 'U' AND tip_amount IS NOT NULL) AS new_tip,
+    arg_max(payment_type, (corrected_at, correction_id))
+      FILTER (WHERE op = 'U' AND payment_type IS NOT NULL) AS new_payment
+  FROM c GROUP BY trip_id)
+SELECT trip_id, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+  trip_distance, pickup_longitude, pickup_latitude, RatecodeID, store_and_fwd_flag,
+  dropoff_longitude, dropoff_latitude, coalesce(new_payment, payment_type) AS payment_type,
+  coalesce(new_fare, fare_amount) AS fare_amount, extra, mta_tax,
+  coalesce(new_tip, tip_amount) AS tip_amount, tolls_amount, improvement_surcharge,
+  total_amount, PULocationID, DOLocationID, landed_at
+FROM (SELECT DISTINCT * FROM trip_records) r LEFT JOIN e ON r.trip_id = e.t
+WHERE NOT coalesce(deleted, false)"""
+
+ORPHAN_CORRECTIONS_SQL = """
+SELECT DISTINCT correction_id, trip_id, op, corrected_at FROM trip_corrections
+WHERE trip_id NOT IN (SELECT trip_id FROM trip_records)"""
+
+TRIP_FARE_HISTORY_SQL = f"""
+SELECT trip_id,
+  (row_number() OVER (PARTITION BY trip_id ORDER BY corrected_at, correction_id))::INT AS version,
+  correction_id, fare_amount, corrected_at AS valid_from,
+  lead(corrected_at) OVER (PARTITION BY trip_id ORDER BY corrected_at, correction_id) AS valid_to
+FROM {_NORM_CORRECTIONS} WHERE op = 'U' AND fare_amount IS NOT NULL"""

@@ -33,6 +33,19 @@ CASES = [
     ("longest_trips_per_day", jobs_sql.LONGEST_TRIPS_PER_DAY_SQL),
     ("revenue_rollup_by_date", jobs_sql.REVENUE_ROLLUP_BY_DATE_SQL),
     ("revenue_cube_vendor_payment_category", jobs_sql.REVENUE_CUBE_VENDOR_PAYMENT_CATEGORY_SQL),
+    ("late_landed_trips", jobs_sql.LATE_LANDED_TRIPS_SQL),
+    ("total_amount_mismatch", jobs_sql.TOTAL_AMOUNT_MISMATCH_SQL),
+    ("negative_duration_trips", jobs_sql.NEGATIVE_DURATION_TRIPS_SQL),
+    ("zone_revenue_ranking", jobs_sql.ZONE_REVENUE_RANKING_SQL),
+    ("dropoff_zone_by_coordinates", jobs_sql.DROPOFF_ZONE_BY_COORDINATES_SQL),
+    ("coordinate_zone_mismatch", jobs_sql.COORDINATE_ZONE_MISMATCH_SQL),
+    ("zone_pair_flows", jobs_sql.ZONE_PAIR_FLOWS_SQL),
+    ("top_zone_pairs_per_borough", jobs_sql.TOP_ZONE_PAIRS_PER_BOROUGH_SQL),
+    ("borough_monthly_revenue", jobs_sql.BOROUGH_MONTHLY_REVENUE_SQL),
+    ("latest_correction_per_trip", jobs_sql.LATEST_CORRECTION_PER_TRIP_SQL),
+    ("merge_trip_corrections", jobs_sql.MERGE_TRIP_CORRECTIONS_SQL),
+    ("orphan_corrections", jobs_sql.ORPHAN_CORRECTIONS_SQL),
+    ("trip_fare_history", jobs_sql.TRIP_FARE_HISTORY_SQL),
 ]
 
 
