@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of distinct values a bracket may hold before it is collected.
@@ -137,3 +137,54 @@ def filter_fare_outliers(
         return df.limit(0)
     c = F.col(col)
     return df.filter((c <= F.lit(cutoff).cast(df.schema[col].dataType)) & ~F.isnan(c))
+
+
+def grouped_exact_quantile(
+    df: DataFrame, group: str, col: str = "fare_amount", p: float = 0.95, name: str = "cutoff",
+) -> DataFrame:
+    """Per group: the smallest value f with at least ``p`` of the group's values <= f.
+
+    NULL and NaN are ignored.  A per-group sketch brackets the target rank;
+    one aggregate then counts each group's rows below its bracket and groups
+    the rows inside it by value, and a window over those few bracket rows per
+    group finds the exact value.  Groups whose bracket misses the rank (ties
+    at an edge) are redone with an open bracket.  No group's full value set is
+    sorted or held by one task unless its bracket has to be opened.
+    """
+    v = F.col(col).cast("double")
+    vals = df.select(F.col(group).alias("g"), v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
+    eps = 0.001
+    lo_p, hi_p = max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)
+    frac = Fraction(str(p))
+    brackets = vals.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [lo_p, hi_p], 1000).alias("b"),
+    ).select(
+        "g", "n",
+        F.ceil(F.col("n") * F.lit(frac.numerator) / F.lit(frac.denominator)).cast("bigint").alias("k"),
+        F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
+    )
+
+    def solve(brk: DataFrame) -> DataFrame:
+        from meterwise.operators.zones import broadcast_if_small
+
+        joined = vals.join(broadcast_if_small(brk), "g")
+        inside = F.col("hi").isNull() | (F.col("v") <= F.col("hi"))
+        key = F.when(F.col("lo").isNull() | (F.col("v") > F.col("lo")), F.col("v"))
+        hist = joined.where(inside).groupBy("g", key.alias("val")).agg(F.count(F.lit(1)).alias("c"))
+        below = hist.where(F.col("val").isNull()).select("g", F.col("c").alias("below"))
+        band = hist.where(F.col("val").isNotNull())
+        w = Window.partitionBy("g").orderBy("val")
+        ranked = band.join(below, "g", "left").join(brk.select("g", "k"), "g").withColumn(
+            "cum", F.coalesce("below", F.lit(0)) + F.sum("c").over(w)
+        ).withColumn("prev", F.col("cum") - F.col("c"))
+        return ranked.where((F.col("prev") < F.col("k")) & (F.col("cum") >= F.col("k"))).select(
+            "g", F.col("val").alias(name)
+        )
+
+    first = solve(brackets)
+    missing = brackets.join(first, "g", "left_anti").select(
+        "g", "n", "k", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi")
+    )
+    found = first.unionByName(solve(missing))
+    return found.withColumnRenamed("g", group)

@@ -387,3 +387,124 @@ def fare_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterwise.operators.anomalies import fare_anomalies
 
     return fare_anomalies(cleaning.cleaned_trips(raw_trips(spark, tables_dir)))
+
+
+# ---- landed CSV files, catalog and publishing -----------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_table(spark, tables_dir, "trip_csv_lines")
+
+
+def _workspace(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    """(folder, database name, database location) for one run of a publishing job."""
+    import uuid
+
+    from meterwise.session import scratch_path
+
+    folder = scratch_path(spark, name)
+    database = f"meterwise_{name.replace('-', '_')}_{uuid.uuid4().hex[:8]}"
+    return folder, database, f"{folder}/{database}.db"
+
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's header checked against the standard trip columns."""
+    from meterwise.sources import landed_csv
+
+    return landed_csv.header_check(landed_csv.file_headers(_lines(spark, tables_dir)))
+
+
+def landed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.sources import landed_csv
+
+    return landed_csv.landed_file_inventory(_lines(spark, tables_dir))
+
+
+def parse_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.sources import landed_csv
+
+    return landed_csv.parse_csv_records(_lines(spark, tables_dir))
+
+
+def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from meterwise.sources import landed_csv
+
+    return landed_csv.infer_csv_schema(_lines(spark, tables_dir))
+
+
+def land_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the CSV records under a raw folder and return them read back."""
+    from meterwise.sources import catalog
+
+    folder, _, _ = _workspace(spark, "landing")
+    return catalog.land_raw_csv(_lines(spark, tables_dir), f"{folder}/trips_raw")
+
+
+def register_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the CSV records, register the raw table and describe it."""
+    from meterwise.sources import catalog
+
+    folder, database, location = _workspace(spark, "register")
+    raw_path = f"{folder}/trips_raw"
+    catalog.land_raw_csv(_lines(spark, tables_dir), raw_path)
+    name, schema, _ = catalog.register_raw_table(spark, raw_path, database, database_location=location)
+    rows = spark.table(name).count()
+    return spark.createDataFrame(
+        [(database, catalog.raw_table_name(raw_path), rows, len(schema.fields))],
+        "database string, table_name string, row_count bigint, column_count int",
+    )
+
+
+def run_trip_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV lines to a published Parquet table of processed trips (approximate cutoff)."""
+    from meterwise.plans import etl
+
+    folder, database, location = _workspace(spark, "trip-etl")
+    result = etl.run_trip_etl(
+        spark, _lines(spark, tables_dir), f"{folder}/trips_raw", database, "processed_trips",
+        f"{folder}/processed_trips", database_location=location,
+    )
+    return result.table
+
+
+def publish_processed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the processed trips (exact cutoff) as a cataloged Snappy Parquet table."""
+    from meterwise.sources import catalog
+
+    folder, database, location = _workspace(spark, "publish")
+    return catalog.publish_catalog_table(
+        process_trips_exact(spark, tables_dir), database, "processed_trips",
+        f"{folder}/processed_trips", database_location=location,
+    )
+
+
+def write_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed trips written partitioned by pickup year and month, read back."""
+    from meterwise.plans import etl
+
+    folder, _, _ = _workspace(spark, "partitioned")
+    return etl.write_partitioned_trips(process_trips_exact(spark, tables_dir), f"{folder}/trips")
+
+
+def replace_month_partition(
+    spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 2
+) -> DataFrame:
+    """Reprocess one pickup month from corrected trips and replace only that partition."""
+    from meterwise.operators import corrections
+    from meterwise.plans import etl
+
+    folder, _, _ = _workspace(spark, "month-replace")
+    path = f"{folder}/trips"
+    etl.write_partitioned_trips(process_trips_exact(spark, tables_dir), path)
+    trips = cleaning.dedup_rows(raw_trips(spark, tables_dir)).select(*RAW_COLUMNS)
+    merged = corrections.merge_trip_corrections(trips, _corrections(spark, tables_dir))
+    reprocessed = run_transform(merged, EXACT_CONFIG).table
+    return etl.replace_month_partition(reprocessed, path, year, month)
+
+
+def incremental_trip_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip records processed landing day by landing day, each day appended once."""
+    from meterwise.plans import etl
+
+    folder, _, _ = _workspace(spark, "incremental")
+    return etl.incremental_trip_etl(spark, raw_trips(spark, tables_dir), f"{folder}/trips")
