@@ -57,20 +57,22 @@ def target_rank(n: int, p: float) -> int:
 
 def exact_quantile(
     df: DataFrame, col: str = "fare_amount", p: float = 0.95,
-    max_bracket_values: int = MAX_BRACKET_VALUES,
+    max_bracket_values: int = MAX_BRACKET_VALUES, buckets: int = 1000,
 ) -> tuple[int, float | None]:
     """(count, value): the smallest value f with at least ``p`` of the values <= f.
 
-    NULL and NaN are ignored; ties count with their multiplicity.
+    NULL and NaN are ignored; ties count with their multiplicity.  The
+    bracket (lo, hi] always satisfies count(v <= lo) < k <= count(v <= hi)
+    for the target rank k.  When it holds too many distinct values, one
+    aggregate splits it into ``buckets`` value ranges and the bracket shrinks
+    to the range holding rank k, so every round makes progress.
     """
     vals = _finite_values(df, col)
-    accuracy = 1000
-    eps = 1.0 / accuracy
-    # Pass 1: count and a bracket of the target rank from the sketch.
+    eps = 0.001
     lo_p, hi_p = max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)
     row = vals.agg(
         F.count("v").alias("n"),
-        F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("b"),
+        F.percentile_approx("v", [lo_p, hi_p], 1000).alias("b"),
     ).first()
     n = int(row["n"])
     if n == 0:
@@ -79,45 +81,47 @@ def exact_quantile(
     lo = float(row["b"][0]) if lo_p > 0 else None
     hi = float(row["b"][1]) if hi_p < 1 else None
     while True:
+        above_lo = F.lit(True) if lo is None else (F.col("v") > lo)
+        inside = F.lit(True) if hi is None else (F.col("v") <= hi)
         # Rows at or below lo collapse into one NULL-keyed group (combined map
         # side); rows inside (lo, hi] are grouped by value.
-        inside = F.lit(True) if hi is None else (F.col("v") <= hi)
-        key = F.col("v") if lo is None else F.when(F.col("v") > lo, F.col("v"))
+        key = F.when(above_lo, F.col("v"))
         hist = vals.where(inside).groupBy(key.alias("k")).agg(F.count("*").alias("c"))
         rows = hist.limit(max_bracket_values + 2).collect()
         below = sum(r["c"] for r in rows if r["k"] is None)
         band = sorted((r["k"], r["c"]) for r in rows if r["k"] is not None)
-        total = below + sum(c for _, c in band)
         if below >= k:
-            # The bracket starts too high (ties at lo): widen downwards.
+            # Ties at lo reach the target rank: the answer is at or below lo.
             hi, lo = lo, None
             continue
-        if total < k:
-            # The bracket ends too low: widen upwards.
-            lo, hi = hi, None
-            continue
-        if len(band) <= max_bracket_values:
+        if len(rows) <= max_bracket_values + 1:
+            total = below + sum(c for _, c in band)
+            if total < k:
+                # The sketch's upper edge fell short of the target rank.
+                lo, hi = hi, None
+                continue
             running = below
             for value, count in band:
                 running += count
                 if running >= k:
                     return n, float(value)
-        # Too many distinct values in the bracket: narrow it with a finer
-        # sketch restricted to the bracket.
-        sub = vals.where((F.col("v") > lo if lo is not None else F.lit(True)) & inside)
-        m = total - below
-        rel = (k - below) / m
-        accuracy *= 10
-        eps = 1.0 / accuracy
-        q = sub.agg(
-            F.percentile_approx("v", [max(0.0, rel - 3 * eps), min(1.0, rel + 3 * eps)],
-                                accuracy).alias("b")
-        ).first()["b"]
-        new_lo = float(q[0]) if rel - 3 * eps > 0 else lo
-        new_hi = float(q[1]) if rel + 3 * eps < 1 else hi
-        if (new_lo, new_hi) == (lo, hi):
-            max_bracket_values *= 10
-        lo, hi = new_lo, new_hi
+        # Too many distinct values in (lo, hi]: split it into value ranges.
+        rng = vals.where(above_lo & inside).agg(F.min("v"), F.max("v")).first()
+        vmin, vmax = float(rng[0]), float(rng[1])
+        width = (vmax - vmin) / buckets
+        bucket = F.least(F.floor((F.col("v") - F.lit(vmin)) / F.lit(width)), F.lit(buckets - 1))
+        counts = vals.where(above_lo & inside).groupBy(bucket.alias("b")).agg(
+            F.count("*").alias("c"), F.max("v").alias("m")
+        ).collect()
+        running, prev_max = below, lo
+        for r in sorted(counts, key=lambda r: r["b"]):
+            if running + r["c"] >= k:
+                lo, hi = prev_max, float(r["m"])
+                break
+            running += r["c"]
+            prev_max = float(r["m"])
+        else:
+            lo, hi = prev_max, None
 
 
 def fare_quantile(
