@@ -96,9 +96,14 @@ def split_by_month(rows: DataFrame, train_months=(1, 2), test_months=(3,), year:
 
 def regression_pipeline(
     label: str, numeric: list[str], categorical: list[str], loss: str = "squared",
-    max_iter: int = 40, max_depth: int = 5, seed: int = 11,
+    max_iter: int = 30, max_depth: int = 4, seed: int = 11, min_rows_per_leaf: int = 50,
+    step: float = 0.1, subsample: float = 0.8,
 ) -> Pipeline:
-    """Impute, index and one-hot the features, then gradient-boosted trees."""
+    """Impute, index and one-hot the features, then regularized gradient-boosted trees.
+
+    Shallow trees, a minimum leaf size and row subsampling keep the model from
+    fitting noise in small training sets (tips are noisy).
+    """
     stages = []
     num_in = [f"{c}_d" for c in numeric]
     num_out = [f"{c}_i" for c in numeric]
@@ -111,7 +116,9 @@ def regression_pipeline(
         stages.append(OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=num_out + hot, outputCol="features", handleInvalid="keep"))
     stages.append(GBTRegressor(labelCol=label, featuresCol="features", lossType=loss,
-                               maxIter=max_iter, maxDepth=max_depth, seed=seed))
+                               maxIter=max_iter, maxDepth=max_depth, seed=seed,
+                               minInstancesPerNode=min_rows_per_leaf, stepSize=step,
+                               subsamplingRate=subsample))
     return Pipeline(stages=stages)
 
 
