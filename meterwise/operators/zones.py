@@ -85,7 +85,7 @@ def assign_zone_by_point(
         lambda z: (la >= z["min_latitude"]) & (la <= z["max_latitude"])
         & (lo >= z["min_longitude"]) & (lo <= z["max_longitude"]),
     )
-    return joined.withColumn(name, F.element_at(hit, 1)["zone_id"]).drop(
+    return joined.withColumn(name, F.try_element_at(hit, F.lit(1))["zone_id"]).drop(
         "_lat_cell", "_lon_cell", "lat_cell", "lon_cell", "candidates"
     )
 
