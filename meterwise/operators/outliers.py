@@ -58,6 +58,7 @@ def target_rank(n: int, p: float) -> int:
 def exact_quantile(
     df: DataFrame, col: str = "fare_amount", p: float = 0.95,
     max_bracket_values: int = MAX_BRACKET_VALUES, buckets: int = 1000,
+    materialize_values: bool = True,
 ) -> tuple[int, float | None]:
     """(count, value): the smallest value f with at least ``p`` of the values <= f.
 
@@ -66,8 +67,16 @@ def exact_quantile(
     for the target rank k.  When it holds too many distinct values, one
     aggregate splits it into ``buckets`` value ranges and the bracket shrinks
     to the range holding rank k, so every round makes progress.
+
+    With ``materialize_values`` the value column is written once to the
+    scratch folder, so the passes re-read one column instead of recomputing
+    the input's plan; pass False when ``df`` is already a stored table.
     """
     vals = _finite_values(df, col)
+    if materialize_values:
+        from meterwise.session import materialize
+
+        vals = materialize(vals, "quantile-values")
     eps = 0.001
     lo_p, hi_p = max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)
     row = vals.agg(
@@ -125,11 +134,12 @@ def exact_quantile(
 
 
 def fare_quantile(
-    df: DataFrame, col: str = "fare_amount", p: float = 0.95, relative_error: float = 0.01
+    df: DataFrame, col: str = "fare_amount", p: float = 0.95, relative_error: float = 0.01,
+    materialize_values: bool = True,
 ) -> float | None:
     """The fare cutoff: exact when ``relative_error`` is 0, else approximate."""
     if relative_error <= 0:
-        return exact_quantile(df, col, p)[1]
+        return exact_quantile(df, col, p, materialize_values=materialize_values)[1]
     return approx_quantile(df, col, p, relative_error)[1]
 
 

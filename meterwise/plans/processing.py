@@ -60,11 +60,11 @@ def run_transform(
     raw: DataFrame, config: EtlConfig = DEFAULT_CONFIG, materialize_valid: bool = True
 ) -> ProcessedTrips:
     """Run the transform's eager part (the cutoff) and return its lazy stages."""
-    valid = select_cast_columns(cleaned_trips(raw, config)) if "trip_id" in raw.columns \
-        else cleaned_trips(raw, config)
+    valid = select_cast_columns(cleaned_trips(raw, config))
     if materialize_valid:
         valid = materialize(valid, "valid-trips")
-    cutoff = fare_quantile(valid, "fare_amount", config.fare_quantile, config.relative_error)
+    cutoff = fare_quantile(valid, "fare_amount", config.fare_quantile, config.relative_error,
+                           materialize_values=not materialize_valid)
     trimmed = add_features(filter_fare_outliers(valid, cutoff), config)
     return ProcessedTrips(valid=valid, cutoff=cutoff, trimmed=trimmed)
 
