@@ -36,7 +36,7 @@ class EtlResult:
 
 
 def run_trip_etl(
-    spark: SparkSession, lines: DataFrame, raw_path: str, database: str, processed_table: str,
+    spark: SparkSession, lines: DataFrame | str, raw_path: str, database: str, processed_table: str,
     output_path: str, config: EtlConfig = DEFAULT_CONFIG, database_location: str | None = None,
 ) -> EtlResult:
     """Landed CSV lines to a published, cataloged Parquet table of processed trips.
@@ -46,8 +46,13 @@ def run_trip_etl(
     register ``<database>.etl_<folder>`` over the accepted records, scan it,
     check the required columns, run the transform (one cutoff per run) and
     append the result to ``<database>.<processed_table>`` at ``output_path``.
-    Nothing is published if any step before the write fails.
+    Nothing is published if any step before the write fails.  ``lines`` is
+    either a table of landed lines or the folder holding the CSV files.
     """
+    if isinstance(lines, str):
+        from meterwise.sources.csv_files import read_csv_lines
+
+        lines = read_csv_lines(spark, lines)
     checks = landed_csv.header_check(landed_csv.file_headers(lines)).collect()
     rejected = sorted(r["file_name"] for r in checks if not r["accepted"])
     if rejected:
