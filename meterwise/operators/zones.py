@@ -169,3 +169,20 @@ def borough_monthly_revenue(valid: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.groupBy("borough", "pickup_month").agg(
         F.sum("trips").cast("bigint").alias("trips"), F.sum("fare_sum").alias("fare_sum")
     )
+
+
+def pickup_zone_by_coordinates(valid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each validated trip's pickup point assigned to a zone box, next to the recorded zone.
+
+    ``zone_agrees`` is true when the box zone equals PULocationID, false when
+    they differ and NULL when either is unknown, which measures how often the
+    two devices that report pickups disagree.
+    """
+    out = assign_zone_by_point(
+        valid.select("trip_id", "landed_at", "PULocationID", "pickup_latitude", "pickup_longitude"),
+        zones, "pickup_latitude", "pickup_longitude", "pickup_zone_id",
+    )
+    return out.select(
+        "trip_id", "landed_at", "PULocationID", F.col("pickup_zone_id").cast("int"),
+        (F.col("pickup_zone_id") == F.col("PULocationID")).alias("zone_agrees"),
+    )

@@ -8,15 +8,22 @@ eagerly; everything else stays lazy for the caller to collect or write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.config import DEFAULT_CONFIG, EXACT_CONFIG, EtlConfig
-from meterwise.operators import cleaning, reports
-from meterwise.operators.outliers import approx_quantile, exact_quantile
+from meterwise.operators import (
+    cleaning, corrections, graph, learning, quality, reports, sketches, zones,
+)
+from meterwise.operators.anomalies import fare_anomalies
+from meterwise.operators.outliers import approx_quantile, exact_quantile, filter_fare_outliers
+from meterwise.plans import etl
 from meterwise.plans.processing import ProcessedTrips, run_transform, trip_features as _features
 from meterwise.schema import CAST_COLUMNS, RAW_COLUMNS
-from meterwise.session import pin_utc
+from meterwise.session import materialize, pin_utc, scratch_path
+from meterwise.sources import catalog, landed_csv
 from meterwise.sources.tables import read_table
 
 
@@ -90,8 +97,6 @@ def fare_cutoff_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trim_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows at or below the exact fare cutoff."""
     t = transform(spark, tables_dir)
-    from meterwise.operators.outliers import filter_fare_outliers
-
     return filter_fare_outliers(t.valid, t.cutoff).select(*CAST_COLUMNS)
 
 
@@ -193,37 +198,27 @@ def revenue_cube_vendor_payment_category(spark: SparkSession, tables_dir: str) -
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw column: NULL, NaN and unreadable counts."""
-    from meterwise.operators.quality import data_quality_report as report
-
-    return report(raw_trips(spark, tables_dir))
+    return quality.data_quality_report(raw_trips(spark, tables_dir))
 
 
 def late_landed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated records that landed more than four days after pickup."""
-    from meterwise.operators.quality import late_landed_trips as late
-
-    return late(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
+    return quality.late_landed_trips(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
 
 
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip ids with several distinct versions and the columns that differ."""
-    from meterwise.operators.quality import duplicate_trip_report as report
-
-    return report(raw_trips(spark, tables_dir))
+    return quality.duplicate_trip_report(raw_trips(spark, tables_dir))
 
 
 def total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated trips whose total disagrees with the sum of charges."""
-    from meterwise.operators.quality import total_amount_mismatch as mismatch
-
-    return mismatch(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
+    return quality.total_amount_mismatch(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
 
 
 def negative_duration_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trips with a drop-off before the pickup."""
-    from meterwise.operators.quality import negative_duration_trips as negative
-
-    return negative(valid_trips(spark, tables_dir))
+    return quality.negative_duration_trips(valid_trips(spark, tables_dir))
 
 
 # ---- zones -------------------------------------------------------------------
@@ -233,39 +228,27 @@ def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import zones
-
     return zones.zone_revenue_ranking(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def dropoff_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import zones
-
     return zones.dropoff_zone_by_coordinates(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def coordinate_zone_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import zones
-
     return zones.coordinate_zone_mismatch(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import zones
-
     return zones.zone_pair_flows(valid_trips(spark, tables_dir))
 
 
 def top_zone_pairs_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import zones
-
     flows = zones.zone_pair_flows(valid_trips(spark, tables_dir))
     return zones.top_zone_pairs_per_borough(flows, _zones(spark, tables_dir))
 
 
 def borough_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import zones
-
     return zones.borough_monthly_revenue(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
@@ -277,24 +260,17 @@ def _corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_correction_per_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import corrections
-
     return corrections.latest_correction_per_trip(_corrections(spark, tables_dir))
 
 
 def merge_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated trips with the corrections feed applied."""
-    from meterwise.operators import corrections
-
     trips = cleaning.dedup_rows(raw_trips(spark, tables_dir)).select(*RAW_COLUMNS)
     return corrections.merge_trip_corrections(trips, _corrections(spark, tables_dir))
 
 
 def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections of unknown trips, written to a review table and read back."""
-    from meterwise.operators import corrections
-    from meterwise.session import materialize
-
     orphans = corrections.orphan_corrections(
         _corrections(spark, tables_dir), raw_trips(spark, tables_dir)
     )
@@ -302,48 +278,34 @@ def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import corrections
-
     return corrections.trip_fare_history(_corrections(spark, tables_dir))
 
 
 # ---- sketches, samples, graphs -------------------------------------------------
 
 def fare_quantiles_by_category_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import sketches
-
     return sketches.fare_quantiles_by_category_approx(processed_rows(spark, tables_dir))
 
 
 def duration_percentiles_by_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import sketches
-
     return sketches.duration_percentiles_by_hour_approx(processed_rows(spark, tables_dir))
 
 
 def approx_distinct_pickup_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import sketches
-
     return sketches.approx_distinct_pickup_zones_per_day(valid_trips(spark, tables_dir))
 
 
 def top_pickup_zones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import sketches
-
     return sketches.top_pickup_zones(valid_trips(spark, tables_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A 1% Bernoulli sample of processed trips, drawn within each trip category."""
-    from meterwise.operators import sketches
-
     return sketches.stratified_sample(transform(spark, tables_dir).table, "trip_category", 0.01, seed)
 
 
 def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of zones over the trip flow graph."""
-    from meterwise.operators import graph
-
     return graph.pagerank(graph.flow_edges(valid_trips(spark, tables_dir)))
 
 
@@ -351,41 +313,29 @@ def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_dropoff_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight drop-off hotspots from k-means over valid trips' drop-off points."""
-    from meterwise.operators import learning
-
     return learning.kmeans_hotspots(learning.dropoff_points(valid_trips(spark, tables_dir)), k=8)
 
 
 def _model_path(spark: SparkSession, name: str) -> str:
-    from meterwise.session import scratch_path
-
     return scratch_path(spark, name)
 
 
 def fare_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import learning
-
     return learning.fare_amount_model(processed_rows(spark, tables_dir), _model_path(spark, "fare-model"))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import learning
-
     return learning.trip_duration_model(
         processed_rows(spark, tables_dir), _model_path(spark, "duration-model")
     )
 
 
 def tip_percentage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.operators import learning
-
     return learning.tip_percentage_model(processed_rows(spark, tables_dir), _model_path(spark, "tip-model"))
 
 
 def fare_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trips whose fare is implausible for their distance, duration and rate code."""
-    from meterwise.operators.anomalies import fare_anomalies
-
     return fare_anomalies(cleaning.cleaned_trips(raw_trips(spark, tables_dir)))
 
 
@@ -398,10 +348,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _workspace(spark: SparkSession, name: str) -> tuple[str, str, str]:
     """(folder, database name, database location) for one run of a publishing job."""
-    import uuid
-
-    from meterwise.session import scratch_path
-
     folder = scratch_path(spark, name)
     database = f"meterwise_{name.replace('-', '_')}_{uuid.uuid4().hex[:8]}"
     return folder, database, f"{folder}/{database}.db"
@@ -409,41 +355,29 @@ def _workspace(spark: SparkSession, name: str) -> tuple[str, str, str]:
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed file's header checked against the standard trip columns."""
-    from meterwise.sources import landed_csv
-
     return landed_csv.header_check(landed_csv.file_headers(_lines(spark, tables_dir)))
 
 
 def landed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.sources import landed_csv
-
     return landed_csv.landed_file_inventory(_lines(spark, tables_dir))
 
 
 def parse_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.sources import landed_csv
-
     return landed_csv.parse_csv_records(_lines(spark, tables_dir))
 
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from meterwise.sources import landed_csv
-
     return landed_csv.infer_csv_schema(_lines(spark, tables_dir))
 
 
 def land_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the CSV records under a raw folder and return them read back."""
-    from meterwise.sources import catalog
-
     folder, _, _ = _workspace(spark, "landing")
     return catalog.land_raw_csv(_lines(spark, tables_dir), f"{folder}/trips_raw")
 
 
 def register_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the CSV records, register the raw table and describe it."""
-    from meterwise.sources import catalog
-
     folder, database, location = _workspace(spark, "register")
     raw_path = f"{folder}/trips_raw"
     catalog.land_raw_csv(_lines(spark, tables_dir), raw_path)
@@ -457,8 +391,6 @@ def register_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_trip_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV lines to a published Parquet table of processed trips (approximate cutoff)."""
-    from meterwise.plans import etl
-
     folder, database, location = _workspace(spark, "trip-etl")
     result = etl.run_trip_etl(
         spark, _lines(spark, tables_dir), f"{folder}/trips_raw", database, "processed_trips",
@@ -469,8 +401,6 @@ def run_trip_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_processed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the processed trips (exact cutoff) as a cataloged Snappy Parquet table."""
-    from meterwise.sources import catalog
-
     folder, database, location = _workspace(spark, "publish")
     return catalog.publish_catalog_table(
         process_trips_exact(spark, tables_dir), database, "processed_trips",
@@ -480,8 +410,6 @@ def publish_processed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed trips written partitioned by pickup year and month, read back."""
-    from meterwise.plans import etl
-
     folder, _, _ = _workspace(spark, "partitioned")
     return etl.write_partitioned_trips(process_trips_exact(spark, tables_dir), f"{folder}/trips")
 
@@ -490,9 +418,6 @@ def replace_month_partition(
     spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 2
 ) -> DataFrame:
     """Reprocess one pickup month from corrected trips and replace only that partition."""
-    from meterwise.operators import corrections
-    from meterwise.plans import etl
-
     folder, _, _ = _workspace(spark, "month-replace")
     path = f"{folder}/trips"
     etl.write_partitioned_trips(process_trips_exact(spark, tables_dir), path)
@@ -504,7 +429,10 @@ def replace_month_partition(
 
 def incremental_trip_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip records processed landing day by landing day, each day appended once."""
-    from meterwise.plans import etl
-
     folder, _, _ = _workspace(spark, "incremental")
     return etl.incremental_trip_etl(spark, raw_trips(spark, tables_dir), f"{folder}/trips")
+
+
+def pickup_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid trip's pickup point assigned to a zone box, and whether it agrees with PULocationID."""
+    return zones.pickup_zone_by_coordinates(valid_trips(spark, tables_dir), _zones(spark, tables_dir))

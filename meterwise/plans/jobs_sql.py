@@ -336,3 +336,13 @@ SELECT trip_id,
   correction_id, fare_amount, corrected_at AS valid_from,
   lead(corrected_at) OVER (PARTITION BY trip_id ORDER BY corrected_at, correction_id) AS valid_to
 FROM {_NORM_CORRECTIONS} WHERE op = 'U' AND fare_amount IS NOT NULL"""
+
+PICKUP_ZONE_BY_COORDINATES_SQL = f"""WITH {_VALID_CTE},
+v AS (SELECT row_number() OVER () AS rid, * FROM valid),
+m AS (SELECT rid, zone_id, (max_latitude - min_latitude) * (max_longitude - min_longitude) AS area
+      FROM v JOIN taxi_zones ON pickup_latitude BETWEEN min_latitude AND max_latitude
+        AND pickup_longitude BETWEEN min_longitude AND max_longitude),
+best AS (SELECT rid, arg_min(zone_id, (area, zone_id)) AS zone_id FROM m GROUP BY rid)
+SELECT trip_id, landed_at, PULocationID, best.zone_id::INT AS pickup_zone_id,
+  best.zone_id = PULocationID AS zone_agrees
+FROM v LEFT JOIN best USING (rid)"""

@@ -46,6 +46,7 @@ CASES = [
     ("merge_trip_corrections", jobs_sql.MERGE_TRIP_CORRECTIONS_SQL),
     ("orphan_corrections", jobs_sql.ORPHAN_CORRECTIONS_SQL),
     ("trip_fare_history", jobs_sql.TRIP_FARE_HISTORY_SQL),
+    ("pickup_zone_by_coordinates", jobs_sql.PICKUP_ZONE_BY_COORDINATES_SQL),
 ]
 
 
