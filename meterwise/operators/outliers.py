@@ -55,10 +55,34 @@ def target_rank(n: int, p: float) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
+BRACKET_ACCURACY = 1000
+BRACKET_WIDTH = 3.0 / BRACKET_ACCURACY
+
+
+def bracket_probabilities(p: float) -> tuple[float, float]:
+    """Probabilities of the sketch bracket around ``p``."""
+    return max(0.0, p - BRACKET_WIDTH), min(1.0, p + BRACKET_WIDTH)
+
+
+def quantile_stats(col: str, p: float, relative_error: float) -> list:
+    """Aggregates that give (count, sketch values) for a cutoff; usable in ``DataFrame.observe``.
+
+    With ``relative_error`` 0 the sketch values are the exact search's bracket;
+    otherwise the single approximate percentile.
+    """
+    v = F.col(col).cast("double")
+    finite = F.when(~F.isnan(v), v)
+    if relative_error <= 0:
+        sketch = F.percentile_approx(finite, list(bracket_probabilities(p)), BRACKET_ACCURACY)
+    else:
+        sketch = F.percentile_approx(finite, [p], _accuracy(relative_error))
+    return [F.count(finite).alias("n"), sketch.alias("b")]
+
+
 def exact_quantile(
     df: DataFrame, col: str = "fare_amount", p: float = 0.95,
     max_bracket_values: int = MAX_BRACKET_VALUES, buckets: int = 1000,
-    materialize_values: bool = True,
+    materialize_values: bool = True, stats: tuple[int, list | None] | None = None,
 ) -> tuple[int, float | None]:
     """(count, value): the smallest value f with at least ``p`` of the values <= f.
 
@@ -71,24 +95,24 @@ def exact_quantile(
     With ``materialize_values`` the value column is written once to the
     scratch folder, so the passes re-read one column instead of recomputing
     the input's plan; pass False when ``df`` is already a stored table.
+    ``stats`` is (count, bracket) when already gathered, e.g. observed while
+    ``df`` was written (see ``quantile_stats``); it saves the sketch pass.
     """
     vals = _finite_values(df, col)
     if materialize_values:
         from meterwise.session import materialize
 
         vals = materialize(vals, "quantile-values")
-    eps = 0.001
-    lo_p, hi_p = max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)
-    row = vals.agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", [lo_p, hi_p], 1000).alias("b"),
-    ).first()
-    n = int(row["n"])
+    lo_p, hi_p = bracket_probabilities(p)
+    if stats is None:
+        row = vals.agg(*quantile_stats("v", p, 0.0)).first()
+        stats = (row["n"], row["b"])
+    n = int(stats[0])
     if n == 0:
         return 0, None
     k = target_rank(n, p)
-    lo = float(row["b"][0]) if lo_p > 0 else None
-    hi = float(row["b"][1]) if hi_p < 1 else None
+    lo = float(stats[1][0]) if lo_p > 0 else None
+    hi = float(stats[1][1]) if hi_p < 1 else None
     while True:
         above_lo = F.lit(True) if lo is None else (F.col("v") > lo)
         inside = F.lit(True) if hi is None else (F.col("v") <= hi)
@@ -135,11 +159,16 @@ def exact_quantile(
 
 def fare_quantile(
     df: DataFrame, col: str = "fare_amount", p: float = 0.95, relative_error: float = 0.01,
-    materialize_values: bool = True,
+    materialize_values: bool = True, stats: tuple[int, list | None] | None = None,
 ) -> float | None:
-    """The fare cutoff: exact when ``relative_error`` is 0, else approximate."""
+    """The fare cutoff: exact when ``relative_error`` is 0, else approximate.
+
+    ``stats`` are the ``quantile_stats`` aggregates when already gathered.
+    """
     if relative_error <= 0:
-        return exact_quantile(df, col, p, materialize_values=materialize_values)[1]
+        return exact_quantile(df, col, p, materialize_values=materialize_values, stats=stats)[1]
+    if stats is not None:
+        return float(stats[1][0]) if stats[0] else None
     return approx_quantile(df, col, p, relative_error)[1]
 
 

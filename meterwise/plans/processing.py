@@ -17,7 +17,7 @@ from meterwise.config import DEFAULT_CONFIG, EtlConfig
 from meterwise.functions.features import feature_columns
 from meterwise.operators.cleaning import cleaned_trips, select_cast_columns
 from meterwise.operators.cumulative import cumulative_fare
-from meterwise.operators.outliers import fare_quantile, filter_fare_outliers
+from meterwise.operators.outliers import fare_quantile, filter_fare_outliers, quantile_stats
 from meterwise.schema import FEATURE_COLUMNS, OUTPUT_COLUMNS
 from meterwise.session import materialize
 
@@ -61,10 +61,16 @@ def run_transform(
 ) -> ProcessedTrips:
     """Run the transform's eager part (the cutoff) and return its lazy stages."""
     valid = select_cast_columns(cleaned_trips(raw, config))
+    stats = None
     if materialize_valid:
-        valid = materialize(valid, "valid-trips")
+        # The cutoff's count and sketch are gathered while the rows are written.
+        valid, seen = materialize(
+            valid, "valid-trips",
+            observe=quantile_stats("fare_amount", config.fare_quantile, config.relative_error),
+        )
+        stats = (seen["n"], seen["b"])
     cutoff = fare_quantile(valid, "fare_amount", config.fare_quantile, config.relative_error,
-                           materialize_values=not materialize_valid)
+                           materialize_values=not materialize_valid, stats=stats)
     trimmed = add_features(filter_fare_outliers(valid, cutoff), config)
     return ProcessedTrips(valid=valid, cutoff=cutoff, trimmed=trimmed)
 

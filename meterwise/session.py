@@ -46,15 +46,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, observe: list | None = None) -> DataFrame | tuple:
     """Write ``df`` as Parquet under the scratch root and read it back.
 
     This cuts the lineage at a reliable, columnar copy: later jobs that read
     the frame several times (a quantile pass, then the trim) re-read compact
     files instead of recomputing upstream shuffles, and a lost executor costs
     a re-read, not a recompute.
+
+    With ``observe`` (aggregate Columns), those aggregates are computed while
+    the rows are written, at no extra pass, and ``(frame, metrics)`` is returned.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if observe:
+        from pyspark.sql import Observation
+
+        seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        df.observe(seen, *observe).write.mode("error").parquet(path)
+        return spark.read.parquet(path), seen.get
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
