@@ -102,7 +102,11 @@ def exact_quantile(
     if materialize_values:
         from meterwise.session import materialize
 
-        vals = materialize(vals, "quantile-values")
+        if stats is None:
+            vals, seen = materialize(vals, "quantile-values", observe=quantile_stats("v", p, 0.0))
+            stats = (seen["n"], seen["b"])
+        else:
+            vals = materialize(vals, "quantile-values")
     lo_p, hi_p = bracket_probabilities(p)
     if stats is None:
         row = vals.agg(*quantile_stats("v", p, 0.0)).first()
