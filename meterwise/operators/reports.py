@@ -79,7 +79,7 @@ def tip_percentage_by_payment(p: DataFrame) -> DataFrame:
     return p.groupBy("payment_type_desc").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(tip).alias("avg_tip_percentage"),
-        (F.count(F.when(tip > 0, 1)) / F.count(tip)).alias("tipped_share"),
+        F.try_divide(F.count(F.when(tip > 0, 1)), F.count(tip)).alias("tipped_share"),
     )
 
 

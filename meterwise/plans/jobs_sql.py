@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several runners in ``jobs`` return.
+"""Expected-result SQL (DuckDB dialect) stating what several runners in ``jobs`` return.
 
 Each constant is a complete query over views named after the input tables
 (``trip_records``, ``taxi_zones``, ``trip_corrections``, ``trip_csv_lines``).

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterwise.plans import etl
 from meterwise.sources import catalog
 from meterwise.sources.csv_files import read_csv_lines
-from tests import csv_reference as ref
+from tests import csv_plain as ref
 
 
 def _write_files(lines_table, folder, skip_bom=False):

@@ -7,7 +7,7 @@ import pytest
 
 from meterwise.functions.csv_text import split_fields
 from meterwise.plans import jobs
-from tests import csv_reference as ref
+from tests import csv_plain as ref
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Runners compared with their reference SQL on the sf0.001 and sf0.01 tables."""
+"""Runners compared with their expected-result SQL on the sf0.001 tables."""
 
 import pytest
 
