@@ -19,7 +19,10 @@ from pyspark.sql.types import StructType
 
 from meterwise.operators.corrections import CORRECTED_FIELDS, normalize_corrections
 
-BUCKETS = 64
+# Hash buckets of the trips table.  A micro-batch rewrites only the buckets its
+# corrections touch, so buckets should stay small (about 1 GB each): choose
+# roughly the table size in GB.
+BUCKETS = 4096
 
 
 def _bucket(col: str = "trip_id", buckets: int = BUCKETS):
@@ -79,7 +82,7 @@ def upsert_corrections(spark: SparkSession, path: str, corrections: DataFrame, b
 def start_corrections_upsert_stream(
     spark: SparkSession, source_path: str, schema: StructType, table_path: str,
     checkpoint_path: str, max_files_per_trigger: int = 1, available_now: bool = True,
-    interval: str = "1 minute",
+    interval: str = "1 minute", buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Apply correction files landing in ``source_path`` to the trips table at ``table_path``."""
     feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
@@ -87,7 +90,7 @@ def start_corrections_upsert_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_corrections(spark, table_path, batch)
+        upsert_corrections(spark, table_path, batch, buckets)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
