@@ -19,7 +19,7 @@ from meterwise.operators.cleaning import cleaned_trips, require_columns, select_
 from meterwise.operators.outliers import grouped_exact_quantile
 from meterwise.plans.processing import add_features, run_transform
 from meterwise.schema import OUTPUT_COLUMNS
-from meterwise.session import materialize
+from meterwise.session import materialize, remove_scratch, scratch_location
 from meterwise.sources import catalog, landed_csv
 
 log = logging.getLogger(__name__)
@@ -64,10 +64,13 @@ def run_trip_etl(
     raw = spark.table(raw_name)
     require_columns(raw)
     run = run_transform(raw, config)
+    scratch = scratch_location(run.valid)
     table = catalog.publish_catalog_table(
         run.table, database, processed_table, output_path, "append",
         database_location=database_location,
     )
+    # The validated rows were written for this run only; the published table is its own copy.
+    remove_scratch(spark, scratch)
     return EtlResult(table=table, raw_table=raw_name, rejected_files=rejected, cutoff=run.cutoff)
 
 
@@ -206,9 +209,11 @@ def incremental_trip_etl(
         chunk = pending[i:i + days_per_commit]
         batch = raw.where(F.to_date("landed_at").isin(*chunk))
         out = process_by_landing_day(batch, config)
+        scratch = scratch_location(out)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
             "compression", "snappy"
         ).partitionBy("landed_date").parquet(path)
+        remove_scratch(spark, scratch)
         spark.createDataFrame([(max(chunk),)], "last_landed_date date").write.mode(
             "overwrite"
         ).parquet(f"{path.rstrip('/')}/_progress")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +42,43 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Scratch folders this process created; only these may be removed.
+_CREATED: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the scratch root."""
-    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, paths) -> None:
+    """Delete scratch folders created by this process; any other path is left alone."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if path not in _CREATED:
+            continue
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+        _CREATED.discard(path)
+
+
+def _uri_key(path: str) -> tuple[str, str]:
+    parsed = urlparse(path)
+    return parsed.netloc, parsed.path.rstrip("/")
+
+
+def scratch_location(df: DataFrame) -> list[str]:
+    """Scratch folders a frame reads from (those this process created)."""
+    files = [_uri_key(f) for f in df.inputFiles()]
+    found = []
+    for created in _CREATED:
+        host, folder = _uri_key(created)
+        if any(h == host and f.startswith(folder + "/") for h, f in files):
+            found.append(created)
+    return found
 
 
 def materialize(df: DataFrame, name: str, observe: list | None = None) -> DataFrame | tuple:
