@@ -123,74 +123,92 @@ def cumulative_fare_by_day_of_month(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup date: trips, revenue, mean distance, duration and tip percentage."""
     return reports.daily_trip_summary(processed_rows(spark, tables_dir))
 
 
 def cumulative_fare_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per calendar date and its running total across months and years."""
     return reports.cumulative_fare_by_date(processed_rows(spark, tables_dir))
 
 
 def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean fare and share of trips per day of week and hour, for staffing and pricing."""
     return reports.hourly_demand_profile(processed_rows(spark, tables_dir))
 
 
 def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and share of trips per payment method."""
     return reports.payment_type_mix(processed_rows(spark, tables_dir))
 
 
 def tip_percentage_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tip percentage and share of tipped trips per payment method."""
     return reports.tip_percentage_by_payment(processed_rows(spark, tables_dir))
 
 
 def trip_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short, medium and long trips compared: counts, mean fare, distance and tip percentage."""
     return reports.trip_category_summary(processed_rows(spark, tables_dir))
 
 
 def weekend_vs_weekday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday trips: counts, revenue, means and shared-ride share."""
     return reports.weekend_vs_weekday_summary(processed_rows(spark, tables_dir))
 
 
 def airport_trips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean tip percentage per pickup date and airport drop-off."""
     return reports.airport_trips_daily(processed_rows(spark, tables_dir))
 
 
 def shared_ride_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of shared rides (more than one passenger) per pickup hour."""
     return reports.shared_ride_share_by_hour(processed_rows(spark, tables_dir))
 
 
 def vendor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per vendor and pickup date."""
     return reports.vendor_daily_summary(processed_rows(spark, tables_dir))
 
 
 def average_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and top speed in miles per hour per pickup hour, a congestion indicator."""
     return reports.average_speed_by_hour(processed_rows(spark, tables_dir))
 
 
 def fare_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed fares in five-dollar buckets."""
     return reports.fare_histogram(processed_rows(spark, tables_dir))
 
 
 def running_revenue_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's daily revenue and its running total over dates."""
     return reports.running_revenue_by_vendor(processed_rows(spark, tables_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and trips over the trailing seven calendar days of each date with trips."""
     return reports.rolling_7day_revenue(processed_rows(spark, tables_dir))
 
 
 def hour_over_hour_demand_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per clock hour and the change from the previous clock hour."""
     return reports.hour_over_hour_demand_change(processed_rows(spark, tables_dir))
 
 
 def longest_trips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three longest processed trips of each pickup date, ties included."""
     return reports.longest_trips_per_day(processed_rows(spark, tables_dir))
 
 
 def revenue_rollup_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue by year, month and date with subtotals and a grand total."""
     return reports.revenue_rollup_by_date(processed_rows(spark, tables_dir))
 
 
 def revenue_cube_vendor_payment_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue for every subset of vendor, payment method and trip category."""
     return reports.revenue_cube_vendor_payment_category(processed_rows(spark, tables_dir))
 
 
@@ -228,27 +246,33 @@ def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup zones with trips and revenue, ranked by revenue within their borough."""
     return zones.zone_revenue_ranking(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def dropoff_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid trip's drop-off point assigned to the smallest zone box containing it."""
     return zones.dropoff_zone_by_coordinates(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def coordinate_zone_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips whose drop-off point lies outside their recorded drop-off zone's box."""
     return zones.coordinate_zone_mismatch(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-destination matrix of valid trips with mean fare and duration."""
     return zones.zone_pair_flows(valid_trips(spark, tables_dir))
 
 
 def top_zone_pairs_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest origin-destination zone pairs of each pickup borough."""
     flows = zones.zone_pair_flows(valid_trips(spark, tables_dir))
     return zones.top_zone_pairs_per_borough(flows, _zones(spark, tables_dir))
 
 
 def borough_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup borough and month."""
     return zones.borough_monthly_revenue(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
@@ -260,6 +284,7 @@ def _corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_correction_per_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest correction of each trip, with normalized operation codes."""
     return corrections.latest_correction_per_trip(_corrections(spark, tables_dir))
 
 
@@ -278,24 +303,29 @@ def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of each trip's corrected fare, one version per fare-setting update."""
     return corrections.trip_fare_history(_corrections(spark, tables_dir))
 
 
 # ---- sketches, samples, graphs -------------------------------------------------
 
 def fare_quantiles_by_category_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per trip category."""
     return sketches.fare_quantiles_by_category_approx(processed_rows(spark, tables_dir))
 
 
 def duration_percentiles_by_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile trip duration per pickup hour."""
     return sketches.duration_percentiles_by_hour_approx(processed_rows(spark, tables_dir))
 
 
 def approx_distinct_pickup_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact trips and an approximate count of distinct pickup zones per day."""
     return sketches.approx_distinct_pickup_zones_per_day(valid_trips(spark, tables_dir))
 
 
 def top_pickup_zones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup zones with their trip counts."""
     return sketches.top_pickup_zones(valid_trips(spark, tables_dir))
 
 
@@ -321,16 +351,19 @@ def _model_path(spark: SparkSession, name: str) -> str:
 
 
 def fare_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted fare model trained on January-February, scored on March (model saved)."""
     return learning.fare_amount_model(processed_rows(spark, tables_dir), _model_path(spark, "fare-model"))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted duration model (absolute loss) trained on January-February, scored on March."""
     return learning.trip_duration_model(
         processed_rows(spark, tables_dir), _model_path(spark, "duration-model")
     )
 
 
 def tip_percentage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted tip-percentage model for card-paid trips, scored on March."""
     return learning.tip_percentage_model(processed_rows(spark, tables_dir), _model_path(spark, "tip-model"))
 
 
@@ -359,14 +392,17 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines, blank lines, records, short, long and repeated records."""
     return landed_csv.landed_file_inventory(_lines(spark, tables_dir))
 
 
 def parse_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw trip records from the landed CSV files, fields bound by header name."""
     return landed_csv.parse_csv_records(_lines(spark, tables_dir))
 
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and types of the accepted landed CSV files."""
     return landed_csv.infer_csv_schema(_lines(spark, tables_dir))
 
 
