@@ -172,3 +172,14 @@ def test_infer_csv_schema(spark, medium_dir, lines):
     got = sorted((r["position"], r["column_name"], r["data_type"])
                  for r in jobs.infer_csv_schema(spark, medium_dir).collect())
     assert got == expected
+
+
+def test_land_keeps_empty_strings_nulls_and_spaces(spark, workdir):
+    from meterwise.sources import catalog
+
+    # made-up landed file for the test: empty quoted and unquoted fields, padding, quotes
+    text = ['a,b,c,d', '"",, x ,"q ""z"""', ',"",,"1,2"', ' , ,"" ,""']
+    rows = [("f.csv", i + 1, line, None) for i, line in enumerate(text)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, landed_at timestamp")
+    got = {r["line_no"]: list(r["fields"]) for r in catalog.land_raw_csv(lines, f"{workdir}/raw").collect()}
+    assert got == {i + 1: ref.split(line) for i, line in enumerate(text) if i > 0}
