@@ -10,7 +10,7 @@ from tests import csv_plain as ref
 LINES = st.lists(st.text(alphabet='a,"  1.', max_size=12), min_size=1, max_size=40)
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(LINES)
 def test_split_matches_scan(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
