@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys whose domain is a small fixed set (at most 32 values with NULL), so
+# their per-key totals are broadcast without a size check.
+SMALL_DOMAIN_KEYS = frozenset({"pickup_day_of_month", "pickup_hour", "pickup_day_of_week"})
+
 
 def running_totals(
     df: DataFrame, key: str, value: str, total_name: str = "day_fare",
@@ -43,9 +47,10 @@ def cumulative_fare(
     the NULL-key values, which count in every other total.
     """
     totals = running_totals(df, order, value, running_name=name).select(order, name)
-    joined = df.join(
-        F.broadcast(totals).withColumnRenamed(order, "_key"),
-        F.col(order).eqNullSafe(F.col("_key")),
-        "left",
-    )
+    # A small-domain key's totals are broadcast; for any other key, adaptive
+    # execution broadcasts them only if their measured size is small enough.
+    side = totals.withColumnRenamed(order, "_key")
+    if order in SMALL_DOMAIN_KEYS:
+        side = F.broadcast(side)
+    joined = df.join(side, F.col(order).eqNullSafe(F.col("_key")), "left")
     return joined.drop("_key")
