@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,9 @@ class EtlConfig:
     payment_labels: tuple[tuple[int, str], ...] = PAYMENT_LABELS
     other_payment_label: str = "Other"
     min_passengers: int = 1
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def exact(self) -> "EtlConfig":
         """The same configuration with the exact fare cutoff."""
-        from dataclasses import replace
-
         return replace(self, relative_error=0.0)
 
 
