@@ -124,3 +124,20 @@ def negative_duration_trips(valid: DataFrame) -> DataFrame:
         "trip_id", "landed_at", "VendorID", "pickup_datetime", "dropoff_datetime",
         dur.alias("trip_duration_minutes"),
     ).where(F.col("trip_duration_minutes") < 0)
+
+
+def late_landing_by_vendor(dedup: DataFrame, max_hours: float = 96.0) -> DataFrame:
+    """Per vendor and landing week: records with a readable pickup, late ones and the late share.
+
+    A record is late when it landed more than ``max_hours`` after its pickup.
+    The landing week starts on Monday (UTC).  NULL vendors form a group.
+    """
+    pickup = timestamp_to_utc("tpep_pickup_datetime")
+    hours = (F.unix_micros("landed_at") - F.unix_micros(pickup)) / 3.6e9
+    rows = dedup.where(pickup.isNotNull()).select(
+        "VendorID", F.to_date(F.date_trunc("week", "landed_at")).alias("landing_week"),
+        (hours > max_hours).alias("late"),
+    )
+    return rows.groupBy("VendorID", "landing_week").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), 1)).alias("late_records"),
+    ).withColumn("late_share", F.col("late_records") / F.col("records"))

@@ -472,3 +472,8 @@ def incremental_trip_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickup_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid trip's pickup point assigned to a zone box, and whether it agrees with PULocationID."""
     return zones.pickup_zone_by_coordinates(valid_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def late_landing_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and landing week: records, records landing over four days late, and their share."""
+    return quality.late_landing_by_vendor(cleaning.dedup_rows(raw_trips(spark, tables_dir)))

@@ -346,3 +346,16 @@ best AS (SELECT rid, arg_min(zone_id, (area, zone_id)) AS zone_id FROM m GROUP B
 SELECT trip_id, landed_at, PULocationID, best.zone_id::INT AS pickup_zone_id,
   best.zone_id = PULocationID AS zone_agrees
 FROM v LEFT JOIN best USING (rid)"""
+
+LATE_LANDING_BY_VENDOR_SQL = f"""
+SELECT VendorID, date_trunc('week', landed_at)::DATE AS landing_week, count(*) AS records,
+  count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(pickup_datetime)) / 3.6e9 > 96)
+    AS late_records,
+  count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(pickup_datetime)) / 3.6e9 > 96)
+    / count(*) AS late_share
+FROM (SELECT VendorID, landed_at, CASE WHEN regexp_matches(tpep_pickup_datetime,
+        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?$')
+        THEN TRY_CAST(tpep_pickup_datetime AS TIMESTAMP) END AS pickup_datetime
+      FROM (SELECT DISTINCT * FROM trip_records))
+WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2"""

@@ -47,6 +47,7 @@ CASES = [
     ("orphan_corrections", jobs_sql.ORPHAN_CORRECTIONS_SQL),
     ("trip_fare_history", jobs_sql.TRIP_FARE_HISTORY_SQL),
     ("pickup_zone_by_coordinates", jobs_sql.PICKUP_ZONE_BY_COORDINATES_SQL),
+    ("late_landing_by_vendor", jobs_sql.LATE_LANDING_BY_VENDOR_SQL),
 ]
 
 
