@@ -20,8 +20,11 @@ FLAT_RATE_CODE = 2
 FLAT_FARE = 70.0
 
 
-def fare_anomalies(valid: DataFrame, fence: float = 3.0, accuracy: int = 1000) -> DataFrame:
-    """Valid trips with an implausible fare, with the rates and the reason."""
+def _rated_trips(valid: DataFrame) -> DataFrame:
+    """Valid trips with a positive fare and a known distance, with fare per mile and per minute.
+
+    The per-mile rate needs over 0.1 mile, the per-minute rate over one minute.
+    """
     fare = F.col("fare_amount").cast("double")
     dist = F.col("trip_distance").cast("double")
     minutes = (F.unix_timestamp("dropoff_datetime") - F.unix_timestamp("pickup_datetime")) / 60
@@ -33,6 +36,31 @@ def fare_anomalies(valid: DataFrame, fence: float = 3.0, accuracy: int = 1000) -
         "fare_per_minute": F.when(F.col("trip_duration_minutes") > 1,
                                   F.col("fare_amount") / F.col("trip_duration_minutes")),
     })
+    return rows
+
+
+def fare_rate_by_ratecode(valid: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per rate code: trips and approximate quartiles of fare per mile and per minute."""
+    rows = _rated_trips(valid)
+    q = [0.25, 0.5, 0.75]
+    out = rows.groupBy("RatecodeID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("fare_per_mile").alias("mile_rated"),
+        F.percentile_approx("fare_per_mile", q, accuracy).alias("pm"),
+        F.count("fare_per_minute").alias("minute_rated"),
+        F.percentile_approx("fare_per_minute", q, accuracy).alias("pt"),
+    )
+    return out.select(
+        "RatecodeID", "trips", "mile_rated",
+        *[F.col("pm")[i].alias(f"per_mile_p{p}") for i, p in enumerate((25, 50, 75))],
+        "minute_rated",
+        *[F.col("pt")[i].alias(f"per_minute_p{p}") for i, p in enumerate((25, 50, 75))],
+    )
+
+
+def fare_anomalies(valid: DataFrame, fence: float = 3.0, accuracy: int = 1000) -> DataFrame:
+    """Valid trips with an implausible fare, with the rates and the reason."""
+    rows = _rated_trips(valid)
     q = [0.25, 0.75]
     fences = rows.groupBy("RatecodeID").agg(
         F.percentile_approx("fare_per_mile", q, accuracy).alias("pm"),

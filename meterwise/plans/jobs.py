@@ -477,3 +477,10 @@ def pickup_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFram
 def late_landing_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor and landing week: records, records landing over four days late, and their share."""
     return quality.late_landing_by_vendor(cleaning.dedup_rows(raw_trips(spark, tables_dir)))
+
+
+def fare_rate_by_ratecode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rate code: approximate quartiles of fare per mile and per minute, the rates behind the anomaly fences."""
+    from meterwise.operators.anomalies import fare_rate_by_ratecode as rates
+
+    return rates(cleaning.cleaned_trips(raw_trips(spark, tables_dir)))

@@ -64,3 +64,30 @@ def test_fare_anomalies_are_valid_trips(spark, small_dir):
     assert set(flagged.columns) >= {"trip_id", "reason"}
     valid_ids = {r[0] for r in jobs.valid_trips(spark, small_dir).select("trip_id").collect()}
     assert {r[0] for r in flagged.select("trip_id").collect()} <= valid_ids
+
+
+def test_fare_rate_quartiles_rank_bound(spark, small_dir):
+    import math
+
+    from meterwise.operators.cleaning import cleaned_trips
+
+    v = cleaned_trips(jobs.raw_trips(spark, small_dir)).select(
+        "RatecodeID", "fare_amount", "trip_distance", "pickup_datetime", "dropoff_datetime").collect()
+    per_code: dict = {}
+    for r in v:
+        fare, dist = float(r["fare_amount"]), float(r["trip_distance"])
+        if math.isnan(fare) or fare <= 0 or math.isnan(dist):
+            continue
+        per_code.setdefault(r["RatecodeID"], []).append(fare / dist if dist > 0.1 else None)
+    got = {r["RatecodeID"]: r for r in jobs.fare_rate_by_ratecode(spark, small_dir).collect()}
+    assert set(got) == set(per_code)
+    for code, rates in per_code.items():
+        vals = sorted(x for x in rates if x is not None)
+        r = got[code]
+        assert r["trips"] == len(rates) and r["mile_rated"] == len(vals)
+        for q, name in ((0.25, "per_mile_p25"), (0.5, "per_mile_p50"), (0.75, "per_mile_p75")):
+            if vals:
+                rank_hi = sum(1 for x in vals if x <= r[name])
+                rank_lo = sum(1 for x in vals if x < r[name]) + 1
+                assert rank_lo - 1 <= q * len(vals) + max(0.01 * len(vals), 1)
+                assert rank_hi + 1 >= q * len(vals) - max(0.01 * len(vals), 1)
