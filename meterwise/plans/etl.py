@@ -93,6 +93,7 @@ def write_partitioned_trips(processed: DataFrame, path: str, mode: str = "overwr
 
 
 def read_partitioned_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned trips at ``path``, partition columns first, typed as int."""
     df = spark.read.parquet(path)
     return df.select(
         F.col("pickup_year").cast("int"), F.col("pickup_month").cast("int"), *OUTPUT_COLUMNS
