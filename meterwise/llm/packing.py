@@ -13,6 +13,7 @@ import heapq
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ END_OF_TEXT = 2
 RANK_GROUPS = 256
 #: Bytes of text tokenized at once.
 SLICE_BYTES = 8_000_000
+#: Words whose ids a worker remembers.
+KNOWN_WORDS = 500_000
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -67,15 +70,29 @@ def _places(patterns: list[tuple[int, tuple[int, ...]]], capacity: int) -> np.nd
     return np.array(sorted(rows), np.int64).reshape(-1, 3)
 
 
-def _word_ids(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _tokenizer(model: str):
+    """The tokenizer and the ids of words met so far; a worker keeps them from task to task."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(model), {}
+
+
+def _word_ids(tokenizer, known: dict[str, bytes], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of each word, end to end, and where each word's ids begin."""
-    found = [x.ids for x in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
+    found = list(map(known.get, words))
+    new = [i for i, ids in enumerate(found) if ids is None]
+    for i, coded in zip(new, tokenizer.encode_batch([words[i] for i in new], add_special_tokens=False), strict=True):
+        found[i] = np.array(coded.ids, np.uint32).tobytes()
+    room = KNOWN_WORDS - len(known)
+    known.update((words[i], found[i]) for i in new[:max(room, 0)])
     starts = np.zeros(len(found) + 1, np.int64)
-    np.cumsum([len(x) for x in found], out=starts[1:])
-    return np.fromiter((i for x in found for i in x), np.uint32, starts[-1]), starts
+    np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=starts[1:])
+    return np.frombuffer(b"".join(found), np.uint32), starts
 
 
-def _token_pieces(tokenizer, texts: pa.Array, capacity: int):
+def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity: int):
     """Pieces of each text as (row, start, ids, tokens in the document).
 
     The tokenizer never joins across white space, so distinct words are encoded
@@ -83,7 +100,7 @@ def _token_pieces(tokenizer, texts: pa.Array, capacity: int):
     """
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    flat, starts = _word_ids(tokenizer, coded.dictionary)
+    flat, starts = _word_ids(tokenizer, known, coded.dictionary.to_pylist())
     codes = coded.indices.to_numpy()
     lengths = np.diff(starts)[codes]
     ends = np.cumsum(lengths)
@@ -101,21 +118,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     The tokenizer must not join across ASCII white space.
     """
-    from tokenizers import Tokenizer
-
     with open(tokenizer_file, encoding="utf-8") as source:
         model = docs.sparkSession.sparkContext.broadcast(source.read())
 
     def cut(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(model.value)
+        tokenizer, known = _tokenizer(model.value)
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             size = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
             first = 0
             while first < len(texts):
                 last = max(first + 1, int(np.searchsorted(size, size[first] + SLICE_BYTES, "right")) - 1)
-                found = list(_token_pieces(tokenizer, texts.slice(first, last - first), capacity))
+                found = list(_token_pieces(tokenizer, known, texts.slice(first, last - first), capacity))
                 columns = [
                     batch.column("doc_id").take(pa.array([first + x[0] for x in found], pa.int64())),
                     pa.array([x[1] for x in found], pa.int64()),

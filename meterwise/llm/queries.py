@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.embedding_dedup import near_duplicate_vectors
 from meterwise.llm.exact_dedup import exact_duplicates
 from meterwise.llm.mixing import mix_sources
+from meterwise.llm.ngram_join import similar_documents
 from meterwise.llm.packing import pack_documents
 from meterwise.llm.secret_scan import scan_secrets
 from meterwise.llm.sharding import shard_records
@@ -60,3 +62,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into sequences of 4096 tokens of the lower-case word vocabulary."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(_table(spark, folder, "documents"), vocabulary)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors linked at a cosine of 0.95 or more, and the one of each group that stays."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by three-word shingles at a Jaccard similarity of 0.9 or more."""
+    return similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90)
