@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.embedding_dedup import near_duplicate_vectors
 from meterwise.llm.exact_dedup import exact_duplicates
+from meterwise.llm.fm_index import remove_repeated_passages
 from meterwise.llm.mixing import mix_sources
 from meterwise.llm.ngram_join import similar_documents
 from meterwise.llm.packing import pack_documents
 from meterwise.llm.secret_scan import scan_secrets
 from meterwise.llm.sharding import shard_records
+from meterwise.llm.suffix_array import remove_repeated_bytes
 from meterwise.llm.toxicity import score_toxicity
 from meterwise.session import scratch_path
 
@@ -72,3 +74,15 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by three-word shingles at a Jaccard similarity of 0.9 or more."""
     return similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of the documents without passages of 13 words that an earlier document has."""
+    left = remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of the documents without strings of 50 bytes that an earlier document has."""
+    left = remove_repeated_bytes(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
