@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.llm.text import in_text_batches
 from meterwise.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -30,7 +31,9 @@ RANK_GROUPS = 256
 #: Bytes of text tokenized at once.
 SLICE_BYTES = 8_000_000
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
+#: Words encoded in one call; the tokenizer's own results take far more memory than the ids.
+ENCODED_WORDS = 10_000
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -83,8 +86,11 @@ def _word_ids(tokenizer, known: dict[str, bytes], words: list[str]) -> tuple[np.
     """Token ids of each word, end to end, and where each word's ids begin."""
     found = list(map(known.get, words))
     new = [i for i, ids in enumerate(found) if ids is None]
-    for i, coded in zip(new, tokenizer.encode_batch([words[i] for i in new], add_special_tokens=False), strict=True):
-        found[i] = np.array(coded.ids, np.uint32).tobytes()
+    for first in range(0, len(new), ENCODED_WORDS):
+        some = new[first:first + ENCODED_WORDS]
+        for i, coded in zip(some, tokenizer.encode_batch([words[i] for i in some], add_special_tokens=False),
+                            strict=True):
+            found[i] = np.array(coded.ids, np.uint32).tobytes()
     room = KNOWN_WORDS - len(known)
     known.update((words[i], found[i]) for i in new[:max(room, 0)])
     starts = np.zeros(len(found) + 1, np.int64)
@@ -146,7 +152,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
     schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return (in_text_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(cut, schema + ", ids array<int>" * with_ids))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -24,3 +24,13 @@ def word_count(text: Column) -> Column:
 def without_whitespace(text: Column) -> Column:
     """The text with every white-space character deleted; NULL becomes the empty text."""
     return F.translate(whole_text(text), WHITESPACE, "")
+
+
+#: Documents handed to Python at once; texts are long, and a batch is held twice while it is passed on.
+BATCH_ROWS = 1_000
+
+
+def in_text_batches(docs: DataFrame) -> DataFrame:
+    """The same frame; from now on the session passes rows to Python in batches that suit whole texts."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs

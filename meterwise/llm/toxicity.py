@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.arrow_text import hash_prefix_sums, span_hashes, text_slices, words
+from meterwise.llm.text import in_text_batches
 
 #: Label columns in the order of the chain; a later one may lean on an earlier one.
 CATEGORIES = ("quality", "toxic")
@@ -58,7 +59,7 @@ class LinearModel:
 
 
 def _fit(n: int, rows: np.ndarray, features: np.ndarray, before: np.ndarray, target: np.ndarray,
-         steps: int = 120, penalty: float = 1e-4, rate: float = 0.1) -> LinearModel:
+         steps: int = 200, penalty: float = 1e-4, rate: float = 0.1) -> LinearModel:
     """Fit on ``n`` rows by gradient steps with per-weight scaling (Adam)."""
     positive = max(target.sum(), 0)
     if positive in (0, n):
@@ -73,18 +74,20 @@ def _fit(n: int, rows: np.ndarray, features: np.ndarray, before: np.ndarray, tar
     use = place[features] >= 0
     rows, columns = rows[use], place[features[use]]
     width = len(kept)
+    # features that tell the classes apart better get larger values, so that the penalty spares them
+    value = (apart[kept] / max(apart.max(), 1e-9)) ** 0.25
     theta = np.zeros(width + before.shape[1] + 1)
     theta[-1] = np.log(positive / (n - positive))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        score = np.bincount(rows, theta[columns], n) + before @ theta[width:-1] + theta[-1]
+        score = np.bincount(rows, (theta[:width] * value)[columns], n) + before @ theta[width:-1] + theta[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) / n
-        slope = np.concatenate([np.bincount(columns, error[rows], width), before.T @ error, [error.sum()]])
+        slope = np.concatenate([np.bincount(columns, error[rows], width) * value, before.T @ error, [error.sum()]])
         slope[:-1] += penalty * theta[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(BUCKETS)
-    weights[kept] = theta[:width]
+    weights[kept] = theta[:width] * value
     return LinearModel(weights, theta[width:-1].copy(), float(theta[-1]))
 
 
@@ -164,6 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     get the same result.  Labels may be missing for any document, or for all:
     then nothing is rejected.  Texts are scored whole.
     """
+    docs = in_text_batches(docs)
     chain = fit_chain(docs, labels, categories, id_col, text_col, max_rows)
     scored = docs.withColumn("category_probabilities", category_probabilities(F.col(text_col), chain))
     words_in = F.coalesce(F.length(F.trim(F.col(text_col))), F.lit(0)) > 0
