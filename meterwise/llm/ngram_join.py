@@ -7,6 +7,10 @@ frequent shingles in its prefix make candidates dear, and asking for more
 shared ones thins them out.  Only pairs that share as many as asked are verified on their
 whole sets.
 
+A shingle that very many similar documents hold would make a pair of any two of
+them.  Its holders are linked through one of them at a time, and only pairs that
+are still in different groups after that are listed.
+
 The order puts rare shingles first.  Frequencies are counted over all documents
 in a table of fixed size.
 """
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.arrow_text import SPACES, hash_prefix_sums, mix, span_hashes, text_slices, words
 from meterwise.llm.components import connected_components
+from meterwise.llm.text import in_text_batches
 from meterwise.session import materialize
 
 SHINGLE_WORDS = 5
@@ -28,14 +33,16 @@ SIMILARITY_PERCENT = 80
 COUNTERS = 2**21
 #: Most shared shingles that a document may ask of its partners.
 MOST_SHARED = 4
-#: Passes that link the members of a frequent shingle through one of them, before pairs are listed.
+#: Holders of a prefix shingle up to which all their pairs are counted.
+FEW_HOLDERS = 100
+#: Passes that link the holders of other shingles through one of them, before the pairs left are listed.
 HUB_ROUNDS = 4
 _WORD = np.ones(256, bool)
 _WORD[SPACES] = False
 
 
-def _shingle_sets(texts: pa.Array, size: int):
-    """For each slice of rows: (first row, last row + 1, shingle hashes, row bounds); sorted, distinct per row."""
+def _shingles(texts: pa.Array, size: int):
+    """For each slice of rows: (first row, last row + 1, row of each shingle, shingle hashes), repeats included."""
     for first, last, data, offsets in text_slices(texts):
         starts, ends, at = words(data, offsets, _WORD)
         hashes = span_hashes(hash_prefix_sums(data, lower=True), starts, ends)
@@ -46,9 +53,14 @@ def _shingle_sets(texts: pa.Array, size: int):
             more = np.flatnonzero(left > k)
             total[more] = total[more] * np.uint64(0xD6E8FEB86659FD93) + hashes[more + k]
         # a row with fewer words than a shingle is one shingle
-        starts_one = (left >= size) | ((np.repeat(n_words, n_words) < size) & (left == np.repeat(n_words, n_words)))
-        row = np.repeat(np.arange(last - first), n_words)[starts_one]
-        shingle = mix(total[starts_one])
+        whole = np.repeat(n_words, n_words)
+        begins = (left >= size) | ((whole < size) & (left == whole))
+        yield first, last, np.repeat(np.arange(last - first), n_words)[begins], mix(total[begins])
+
+
+def _shingle_sets(texts: pa.Array, size: int):
+    """For each slice of rows: (first row, last row + 1, shingle hashes, row bounds); sorted, distinct per row."""
+    for first, last, row, shingle in _shingles(texts, size):
         order = np.lexsort((shingle, row))
         row, shingle = row[order], shingle[order]
         new = np.ones(len(row), bool)
@@ -62,13 +74,13 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many sets hold the shingles of each counter; the table has a fixed size."""
+    """How often the shingles of each counter occur; the table has a fixed size."""
     chunk = COUNTERS // 64
 
     def count(batches):
         seen = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, _, shingles, _ in _shingle_sets(batch.column("text"), size):
+            for _, _, _, shingles in _shingles(batch.column("text"), size):
                 seen += np.bincount(_counter(shingles), minlength=COUNTERS)
         if seen.any():
             parts = np.minimum(seen, 2**31 - 1).astype("<u4").reshape(-1, chunk)
@@ -128,10 +140,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Words end at white space and A-Z count as a-z.  A text with fewer words than
     a shingle is one shingle.  Texts without words, and NULL, have an empty set
     and stand alone.  Documents with equal sets are compared as one.  Other
-    columns are ignored.  No pair is lost: members of a frequent shingle are
-    first linked through one another, then every pair still in different groups is looked at.
+    columns are ignored.  No pair is lost.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    source = in_text_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     frequency = source.sparkSession.sparkContext.broadcast(_frequencies(source, shingle_words))
 
     def describe(batches):
@@ -163,6 +174,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                        F.explode("prefix").alias("shingle")))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     entries = materialize(entries.join(shared, "shingle"), "shared-shingles")
+    fits = (F.col("n") * 100 >= F.col("other_n") * percent) & (F.col("other_n") * 100 >= F.col("n") * percent)
+
+    few = entries.where(F.col("holders") <= FEW_HOLDERS)
+    other = few.select("shingle", F.col("rep_id").alias("b"), F.col("n").alias("other_n"),
+                       F.col("asked").alias("other_asked"))
+    pairs = materialize(
+        few.withColumnRenamed("rep_id", "a").join(other, "shingle").where((F.col("a") > F.col("b")) & fits)
+        .groupBy("a", "b").agg(F.count("*").alias("common"), F.min(F.least("asked", "other_asked")).alias("least"))
+        .where("common >= least").select("a", "b"), "pairs")
+    many = entries.where(F.col("holders") > FEW_HOLDERS)
 
     def sets_of(batches):
         for batch in batches:
@@ -171,38 +192,39 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     [batch.column("doc_id").slice(first, last - first),
                      pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles))], ["rep_id", "shingles"])
 
-    wanted = entries.select("rep_id").distinct()
+    wanted = (pairs.select(F.col("a").alias("rep_id")).unionByName(pairs.select(F.col("b").alias("rep_id")))
+              .unionByName(many.select("rep_id")).distinct())
     sets = materialize(source.join(wanted, F.col("doc_id") == F.col("rep_id"), "left_semi")
                        .mapInArrow(sets_of, "rep_id bigint, shingles array<bigint>"), "shingle-sets")
-    fits = (F.col("n") * 100 >= F.col("other_n") * percent) & (F.col("other_n") * 100 >= F.col("n") * percent)
+    links = materialize(_verified(pairs, sets, percent), "similar")
+    groups = connected_components(links)
 
-    links = None
-    grouped = entries.withColumn("component", F.col("rep_id"))
-    for turn in range(HUB_ROUNDS):
-        # one member of each shingle, another in each round, is compared with all of other groups
-        member = F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "rep_id"),
-                          F.col("rep_id").alias("hub"), F.col("n").alias("other_n"),
-                          F.col("component").alias("other"))
-        hubs = grouped.groupBy("shingle").agg(F.min(member).alias("m")).select("shingle", "m.hub", "m.other_n", "m.other")
-        pairs = (grouped.join(hubs, "shingle").where((F.col("component") != F.col("other")) & fits)
-                 .select(F.greatest("rep_id", "hub").alias("a"), F.least("rep_id", "hub").alias("b")).distinct())
-        found = materialize(_verified(pairs, sets, percent), "similar")
-        links = found if links is None else links.unionByName(found)
+    def still_open(groups: DataFrame) -> DataFrame:
+        """Frequent shingles whose holders are in several groups, with the group of each holder."""
+        grouped = (many.join(groups, F.col("rep_id") == F.col("node"), "left")
+                   .select("shingle", "rep_id", "n", F.coalesce("component", "rep_id").alias("component")))
+        several = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x < y").select("shingle"))
+        return materialize(grouped.join(several, "shingle"), "open-shingles")
+
+    grouped = still_open(groups)
+    for turn in range(HUB_ROUNDS + 1):
+        if grouped.isEmpty():
+            break
+        if turn < HUB_ROUNDS:
+            # one holder, another in each round, is compared with those of other groups
+            holder = F.struct(F.xxhash64(F.lit(turn), "rep_id"), F.col("rep_id").alias("b"),
+                              F.col("n").alias("other_n"), F.col("component").alias("other"))
+            other = grouped.groupBy("shingle").agg(F.min(holder).alias("m")).select("shingle", "m.b", "m.other_n", "m.other")
+        else:
+            other = grouped.select("shingle", F.col("rep_id").alias("b"), F.col("n").alias("other_n"),
+                                   F.col("component").alias("other"))
+        pairs = (grouped.join(other, "shingle").where((F.col("component") != F.col("other")) & fits)
+                 .select(F.greatest("rep_id", "b").alias("a"), F.least("rep_id", "b").alias("b")).distinct())
+        links = links.unionByName(materialize(_verified(pairs, sets, percent), "similar"))
         groups = connected_components(links)
-        grouped = (entries.join(groups, F.col("rep_id") == F.col("node"), "left")
-                   .select(*entries.columns, F.coalesce("component", "rep_id").alias("component")))
-        # shingles held within one group have nothing left to find
-        open_shingles = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                         .where("x < y").select("shingle"))
-        grouped = materialize(grouped.join(open_shingles, "shingle"), "open-shingles")
-    other = grouped.select("shingle", F.col("rep_id").alias("b"), F.col("n").alias("other_n"),
-                           F.col("asked").alias("other_asked"), F.col("component").alias("other"))
-    rest = (grouped.withColumnRenamed("rep_id", "a").join(other, "shingle")
-            .where((F.col("a") > F.col("b")) & (F.col("component") != F.col("other")) & fits)
-            .groupBy("a", "b").agg(F.count("*").alias("common"), F.min(F.least("asked", "other_asked")).alias("least"))
-            .where("common >= least").select("a", "b"))
-    links = links.unionByName(materialize(_verified(rest, sets, percent), "similar"))
-    groups = connected_components(links)
+        if turn < HUB_ROUNDS:
+            grouped = still_open(groups)
     final = (reps.join(groups, F.col("rep_id") == F.col("node"), "left")
              .select(*same, F.coalesce("component", "rep_id").alias("component_id")))
     return described.join(final, same, "left").select(
