@@ -31,6 +31,17 @@ from meterwise.llm.arrow_text import mix, text_slices
 GROUP_BYTES = 4_000_000
 FEWEST_GROUPS = 64
 _LOW = np.uint64(0xFFFFFFFF)
+#: Documents are dealt to groups by id: (id mod the prime) times the factor, without its low bits.
+_PRIME, _FACTOR, _LOW_BITS = 2_147_483_647, 1_103_515_245, 13
+
+
+def _group_column(groups: int):
+    spread = F.shiftright(F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(_PRIME)) * F.lit(_FACTOR), _LOW_BITS)
+    return F.pmod(spread, F.lit(groups)).cast("int")
+
+
+def _groups_of(ids: np.ndarray, groups: int) -> np.ndarray:
+    return ((ids % _PRIME * _FACTOR >> _LOW_BITS) % groups).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -103,11 +114,11 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 def _ask(kind: WindowKind, groups: int):
     """Anchors of all documents, packed by the group that compares them."""
-    names = ["place", "known", "ids", "homes", "anchors"]
+    names = ["place", "known", "ids", "anchors"]
 
     def ask(batches):
         for batch in batches:
-            ids, homes = batch.column("doc_id").to_numpy(), batch.column("home").to_numpy()
+            ids = batch.column("doc_id").to_numpy()
             for first, _, data, offsets in text_slices(batch.column("text")):
                 row, _, _, anchor = _anchor_runs(*kind.symbols(data, offsets), kind)
                 order = np.argsort(anchor, kind="stable")
@@ -120,32 +131,42 @@ def _ask(kind: WindowKind, groups: int):
                 group_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(row))))
                 # two documents prove an anchor shared; the others here need no answer
                 known = np.arange(len(row)) - group_start >= 2
-                own_id, own_home = ids[first + row], homes[first + row]
+                # in the order of the documents, their ids repeat and compress well
+                order = np.argsort(row, kind="stable")
+                row, anchor, known = row[order], anchor[order], known[order]
+                own_id = ids[first + row]
                 value = (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                for told, place in ((False, ((anchor & _LOW) % np.uint64(groups)).astype(np.int32)), (True, own_home)):
+                for told, place in ((False, ((anchor & _LOW) % np.uint64(groups)).astype(np.int32)),
+                                    (True, _groups_of(own_id, groups))):
                     use = known if told else ~known
                     if use.any():
-                        keys, lists = _grouped(place[use], own_id[use], own_home[use], value[use])
+                        keys, lists = _grouped(place[use], own_id[use], value[use])
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(keys, pa.int32()), pa.array(np.full(len(keys), told)), *lists], names)
 
     return ask
 
 
-def _answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+def _answer(groups: int):
     """Anchors that two documents or more have, packed by the documents' groups."""
-    told = table.column("known").to_numpy()
-    known, asked = table.filter(pa.array(told)), table.filter(pa.array(~told))
-    ids, homes, anchors = (_flat(asked, name) for name in ("ids", "homes", "anchors"))
-    order = np.lexsort((ids, anchors))
-    ids, homes, anchors = ids[order], homes[order], anchors[order]
-    first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.zeros(0, np.int64)
-    shared = np.repeat(ids[first] != ids[np.append(first[1:], len(ids)) - 1], np.diff(np.append(first, len(ids)))) \
-        if len(ids) else np.zeros(0, bool)
-    ids, homes, anchors = (np.concatenate([x[shared], _flat(known, name)])
-                           for x, name in ((ids, "ids"), (homes, "homes"), (anchors, "anchors")))
-    keys, lists = _grouped(homes, ids, anchors)
-    return pa.table([pa.array(keys, pa.int32()), *lists], ["home", "ids", "anchors"])
+
+    def answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        told = table.column("known").to_numpy()
+        known, asked = table.filter(pa.array(told)), table.filter(pa.array(~told))
+        ids, anchors = _flat(asked, "ids"), _flat(asked, "anchors")
+        order = np.lexsort((ids, anchors))
+        ids, anchors = ids[order], anchors[order]
+        shared = np.zeros(len(ids), bool)
+        if len(ids):
+            first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            size = np.diff(np.append(first, len(ids)))
+            shared = np.repeat(ids[first] != ids[first + size - 1], size)
+        ids = np.concatenate([ids[shared], _flat(known, "ids")])
+        anchors = np.concatenate([anchors[shared], _flat(known, "anchors")])
+        keys, lists = _grouped(_groups_of(ids, groups), ids, anchors)
+        return pa.table([pa.array(keys, pa.int32()), *lists], ["home", "ids", "anchors"])
+
+    return answer
 
 
 def _gather_pieces(kind: WindowKind, groups: int):
@@ -196,12 +217,13 @@ def _gather_pieces(kind: WindowKind, groups: int):
             bounds = np.append(first, len(order))
             moved = piece.take(pa.array(order))
             ends = np.frombuffer(moved.buffers()[1], np.int64)[:len(moved) + 1][bounds]
-            whole = pa.Array.from_buffers(pa.large_binary(), len(keys),
-                                          [None, pa.py_buffer(np.ascontiguousarray(ends)), moved.buffers()[2]])
+            data = moved.buffers()[2]
+            whole = pa.array([pa.compress(data[low:high], "zstd", asbytes=True)
+                              for low, high in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
             tables.append(pa.table([
                 pa.array(keys, pa.int32()), pa.array(np.full(len(keys), home), pa.int32()),
                 _lists(own[order], bounds), _lists(start[order], bounds), _lists(size[order], bounds),
-                pa.array([None] * len(keys), pa.list_(pa.int64())), whole.cast(pa.binary())], names))
+                pa.array([None] * len(keys), pa.list_(pa.int64())), whole], names))
         if not sent.all():
             held = ~sent
             end = start[held] + size[held] // np.dtype(kind.dtype).itemsize
@@ -231,7 +253,9 @@ def _find_repeats(kind: WindowKind):
             own, start, size = (_flat(table, name) for name in ("ids", "starts", "sizes"))
             homes = np.repeat(table.column("home").to_numpy(),
                               table.column("ids").combine_chunks().value_lengths().to_numpy())
-            data = b"".join(table.column("pieces").to_pylist())
+            rows = table.column("sizes").to_pylist()
+            data = b"".join(pa.decompress(x, sum(sizes), "zstd", asbytes=True)
+                            for x, sizes in zip(table.column("pieces").to_pylist(), rows, strict=True))
             bounds = pa.array(np.append(0, np.cumsum(size)), pa.int64())
             piece = pa.Array.from_buffers(pa.large_binary(), len(size), [None, bounds.buffers()[1], pa.py_buffer(data)])
             coded = piece.dictionary_encode()
@@ -300,10 +324,9 @@ def remove_repeats(docs: DataFrame, kind: WindowKind, rewrite: Callable, schema:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(FEWEST_GROUPS, int(size // GROUP_BYTES))
-    docs = docs.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
-    asked = docs.mapInArrow(_ask(kind, groups), "place int, known boolean, ids array<bigint>, homes array<int>, "
-                                                "anchors array<int>")
-    answers = asked.groupBy("place").applyInArrow(_answer, "home int, ids array<bigint>, anchors array<int>")
+    docs = docs.withColumn("home", _group_column(groups))
+    asked = docs.mapInArrow(_ask(kind, groups), "place int, known boolean, ids array<bigint>, anchors array<int>")
+    answers = asked.groupBy("place").applyInArrow(_answer(groups), "home int, ids array<bigint>, anchors array<int>")
     pieces = docs.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(
         _gather_pieces(kind, groups),
         "place int, home int, ids array<bigint>, starts array<bigint>, sizes array<bigint>, ends array<bigint>, "
