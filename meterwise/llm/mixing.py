@@ -108,9 +108,9 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", te
     one space.  Documents of which nothing is taken are left out, except those
     without words: they have no size to balance and stay once.
     """
-    shares = mix.select(F.col(id_col).alias("_id"), "size", "taken").dropDuplicates(["_id"])
-    whole = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.try_divide("taken", "size")))
-    rest = F.when(F.col("size") == 0, 0).otherwise(F.col("taken") % F.greatest("size", F.lit(1)))
+    shares = mix.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).dropDuplicates(["_id"])
+    whole = F.when(F.col("_size") == 0, 1).otherwise(F.floor(F.try_divide("_taken", "_size")))
+    rest = F.when(F.col("_size") == 0, 0).otherwise(F.col("_taken") % F.greatest("_size", F.lit(1)))
     copies = F.concat(
         F.array_repeat(F.lit(0), whole.cast("int")),
         F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array().cast("array<int>")),
