@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 # Text of a whole number, optionally signed.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A decimal number: the whole part can be empty, and one digit at least is there.
+DECIMAL_TEXT = r"^([+-]?[0-9]*)\.[0-9]*$"
+# Any number, with or without an exponent, or NaN or an infinity; no type suffix such as 5d.
+NUMBER_TEXT = r"^[+-]?((([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)|(?i:nan|inf|infinity))$"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,19 +64,25 @@ def to_bigint_exact(value: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """A double from trimmed text; ``NaN`` is allowed, other non-numbers give NULL."""
-    return F.trim(_col(text)).try_cast("double")
+    t = F.trim(_col(text))
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
 def parse_whole_number(text: Column | str) -> Column:
     """A bigint from trimmed text, fractions truncated toward zero.
 
-    Whole-number text is read exactly (no detour through double); other
-    numbers are truncated; NaN, infinities and values beyond 64 bits are NULL.
+    Whole-number text is read exactly (no detour through double); of a decimal
+    number only the whole part is read, so no digit can round it up; NaN,
+    infinities and values beyond 64 bits are NULL.
     """
     t = F.trim(_col(text))
-    return F.when(
-        t.rlike(INTEGER_TEXT), t.try_cast("bigint")
-    ).otherwise(t.try_cast("decimal(38,6)").try_cast("bigint"))
+    whole = F.regexp_extract(t, DECIMAL_TEXT, 1)
+    return (
+        F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+        .when(t.rlike(DECIMAL_TEXT) & t.rlike("[0-9]"),
+              F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
+        .when(t.rlike(NUMBER_TEXT), t.try_cast("decimal(38,18)").try_cast("bigint"))
+    )
 
 
 def empty_as_null(text: Column | str) -> Column:

@@ -79,25 +79,23 @@ def orphan_corrections(corrections: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def number_within_groups(
-    df: DataFrame, group: str, order: list[str], next_of: str,
-    number_name: str = "version", next_name: str = "next_value", partitions: int | None = None,
+    df: DataFrame, group: str, order: list[str], next_of: str, slice_of: Column,
+    number_name: str = "version", next_name: str = "next_value",
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group in ``order``, with the next row's ``next_of``.
 
     Equivalent to ``row_number()`` and ``lead()`` over ``Window.partitionBy(group)``,
-    but a hot group is not sorted by one task: rows are range-partitioned on
-    (group, order), so a large group spans several balanced partitions; each
-    partition numbers its own slice, and slice offsets and successors come from
-    a small per-slice aggregate.
+    but a hot group is not sorted by one task: its rows are numbered within
+    slices, and the slices' offsets and successors come from a small aggregate.
+    ``slice_of`` must never fall as ``order`` rises, such as the date of a time;
+    being a value of the row, it is the same wherever it is computed.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = df.withColumn("_slice", slice_of)
     local_w = Window.partitionBy(group, "_slice").orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_w)).withColumn(
+    local = sliced.withColumn("_local", F.row_number().over(local_w)).withColumn(
         "_local_next", F.lead(next_of).over(local_w)
     )
-    slices = ranged.groupBy(group, "_slice").agg(
+    slices = sliced.groupBy(group, "_slice").agg(
         F.count(F.lit(1)).alias("_rows"), F.min_by(F.col(next_of), F.struct(*order)).alias("_first")
     )
     sw = Window.partitionBy(group).orderBy("_slice")
@@ -107,7 +105,7 @@ def number_within_groups(
         F.lead("_first").over(sw).alias("_slice_next"),
     )
     joined = local.join(
-        offsets, (F.col(group) == F.col("_g")) & (F.col("_slice") == F.col("_s")), "inner"
+        offsets, F.col(group).eqNullSafe(F.col("_g")) & F.col("_slice").eqNullSafe(F.col("_s")), "inner"
     )
     return joined.withColumn(number_name, (F.col("_local") + F.col("_offset")).cast("int")).withColumn(
         next_name, F.coalesce(F.col("_local_next"), F.col("_slice_next"))
@@ -122,7 +120,7 @@ def trip_fare_history(corrections: DataFrame) -> DataFrame:
     versions = norm.where((F.col("op") == "U") & F.col("fare_amount").isNotNull())
     numbered = number_within_groups(
         versions, "trip_id", ["corrected_at", "correction_id"], "corrected_at",
-        number_name="version", next_name="valid_to",
+        F.to_date("corrected_at"), number_name="version", next_name="valid_to",
     )
     return numbered.select(
         "trip_id", "version", "correction_id", "fare_amount",

@@ -7,6 +7,8 @@ saved under a caller-given path.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -14,6 +16,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.session import materialize
+
 from meterwise.operators.outliers import exact_quantile
 
 # ---- k-means ---------------------------------------------------------------
@@ -38,6 +42,7 @@ def kmeans_hotspots(
     runs until the centers move less than ``tol``, so every returned center is
     the mean of the points nearest to it.
     """
+    points = materialize(points, "hotspot-points")  # every step reads them again
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features")
     data = vec.transform(points)
     model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, initMode="k-means||").fit(data)
@@ -56,6 +61,8 @@ def kmeans_hotspots(
         centers = new
         if moved < tol and len(by_id) == len(centers):
             break
+    else:
+        warnings.warn(f"k-means still moved by {moved:g} after {max_refine} steps", stacklevel=2)
     spark = points.sparkSession
     assigned = points.groupBy(_nearest(centers, lat, lon).alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("points")

@@ -120,18 +120,17 @@ def exact_quantile(
     while True:
         above_lo = F.lit(True) if lo is None else (F.col("v") > lo)
         inside = F.lit(True) if hi is None else (F.col("v") <= hi)
-        # Rows at or below lo collapse into one NULL-keyed group (combined map
-        # side); rows inside (lo, hi] are grouped by value.
-        key = F.when(above_lo, F.col("v"))
-        hist = vals.where(inside).groupBy(key.alias("k")).agg(F.count("*").alias("c"))
-        rows = hist.limit(max_bracket_values + 2).collect()
-        below = sum(r["c"] for r in rows if r["k"] is None)
-        band = sorted((r["k"], r["c"]) for r in rows if r["k"] is not None)
+        # The rows at or below lo are counted apart, so the limit on the values
+        # inside (lo, hi] can only tell that there are too many of them.
+        below = 0 if lo is None else vals.where(F.col("v") <= lo).count()
+        hist = vals.where(above_lo & inside).groupBy("v").agg(F.count("*").alias("c"))
+        rows = hist.limit(max_bracket_values + 1).collect()
+        band = sorted((r["v"], r["c"]) for r in rows)
         if below >= k:
             # Ties at lo reach the target rank: the answer is at or below lo.
             hi, lo = lo, None
             continue
-        if len(rows) <= max_bracket_values + 1:
+        if len(rows) <= max_bracket_values:
             total = below + sum(c for _, c in band)
             if total < k:
                 # The sketch's upper edge fell short of the target rank.

@@ -76,10 +76,14 @@ def stratified_sample(
 ) -> DataFrame:
     """Keep each row independently with probability ``fraction``, drawn within each stratum.
 
-    ``sampleBy`` draws a Bernoulli variable per row from a seeded generator
-    per partition, so a run is repeatable for a given seed and input layout.
+    Each row draws from a seeded hash of its values and, among equal rows, its
+    number, so a seed gives the same sample however the rows are laid out.
     """
-    return df.sampleBy(stratum, {s: fraction for s in strata}, seed)
+    values = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    copy = F.row_number().over(Window.partitionBy("_values").orderBy("_values"))
+    drawn = df.where(F.col(stratum).isin(*strata)).withColumn("_values", values).withColumn("_copy", copy)
+    draw = F.pmod(F.xxhash64("_values", "_copy"), F.lit(2**40)) / F.lit(float(2**40))
+    return drawn.where(draw < fraction).drop("_values", "_copy")
 
 
 def sample_count_bound(n: int, fraction: float = 0.01) -> float:

@@ -53,7 +53,7 @@ def run_trip_etl(
         from meterwise.sources.csv_files import read_csv_lines
 
         lines = read_csv_lines(spark, lines)
-    checks = landed_csv.header_check(landed_csv.file_headers(lines)).collect()
+    checks = landed_csv.header_check(landed_csv.file_headers(lines), extras_last=True).collect()
     rejected = sorted(r["file_name"] for r in checks if not r["accepted"])
     if rejected:
         log.warning("rejected files with missing or reordered columns: %s", ", ".join(rejected))

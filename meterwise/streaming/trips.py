@@ -8,13 +8,9 @@ dedup state is dropped.  The reports read the silver output as a stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from meterwise.config import DEFAULT_CONFIG, EtlConfig
@@ -115,98 +111,40 @@ def read_airport_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 # ---- hourly revenue with late rows counted apart ------------------------------
 
-HOURLY_STATE = "trips long, fare_sum double"
-HOURLY_OUTPUT = "pickup_hour_start timestamp, trips long, fare_sum double, late_rows long"
-
-
-def _hourly_revenue_state(lateness_hours: float):
-    """Per pickup hour: accumulate on-time rows; emit them once the landing clock passes
-    the hour's deadline; emit late rows as they come, apart from the on-time totals."""
-    deadline_ms = int((1 + lateness_hours) * 3600 * 1000)
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        hour = pd.Timestamp(key[0])
-        if state.hasTimedOut:
-            trips, fare = state.get
-            state.remove()
-            yield pd.DataFrame({"pickup_hour_start": [hour], "trips": [trips],
-                                "fare_sum": [fare], "late_rows": [0]})
-            return
-        deadline = hour + pd.Timedelta(milliseconds=deadline_ms)
-        deadline_ms_abs = int(deadline.timestamp() * 1000)
-        trips, fare = state.get if state.exists else (0, 0.0)
-        late = 0
-        for pdf in batches:
-            on_time = pd.to_datetime(pdf["landed_at"]) <= deadline
-            trips += int(on_time.sum())
-            fare += float(pdf.loc[on_time, "fare"].sum())
-            late += int((~on_time).sum())
-        if late:
-            yield pd.DataFrame({"pickup_hour_start": [hour], "trips": [0], "fare_sum": [0.0],
-                                "late_rows": [late]})
-        if deadline_ms_abs <= state.getCurrentWatermarkMs():
-            # The landing clock is already past the deadline: the hour is final now.
-            if trips:
-                yield pd.DataFrame({"pickup_hour_start": [hour], "trips": [trips],
-                                    "fare_sum": [fare], "late_rows": [0]})
-            if state.exists:
-                state.remove()
-        elif trips:
-            state.update((trips, fare))
-            state.setTimeoutTimestamp(deadline_ms_abs)
-
-    return fn
-
-
 def start_hourly_revenue_stream(
     spark: SparkSession, silver_path: str, silver_schema: StructType, output_path: str,
     checkpoint_path: str, lateness_hours: float = 72.0, available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Hourly trips and revenue by pickup hour, final once the landing clock passes
-    the hour's end plus ``lateness_hours``; rows landing later are counted apart.
+    """Hourly trips and revenue by pickup hour; rows landing over ``lateness_hours``
+    after the hour's end are counted apart.
 
-    State per pickup hour is three numbers; the event-time timeout is driven by
-    the watermark on ``landed_at``, so each hour's on-time totals are emitted
-    exactly once, when final.  Late rows are emitted as separate counts.
+    Whether a row is late depends on the row alone, so each batch is summed by
+    hour without state or watermark, and no row is dropped whatever the order of
+    the files.  A batch writes its own folder and replaces it when it is run again.
     """
     silver = spark.readStream.schema(silver_schema).parquet(silver_path)
     fare = F.col("fare_amount").cast("double")
+    hour = F.date_trunc("hour", "pickup_datetime")
+    deadline = F.unix_micros(hour) + F.lit(int((1 + lateness_hours) * 3_600_000_000))
+    on_time = F.unix_micros(F.col("landed_at")) <= deadline
     rows = silver.where(F.col("pickup_datetime").isNotNull() & ~F.isnan(fare)).select(
-        F.date_trunc("hour", "pickup_datetime").alias("pickup_hour_start"), "landed_at",
-        fare.alias("fare"),
-    ).withWatermark("landed_at", "0 seconds")
-    out = rows.groupBy("pickup_hour_start").applyInPandasWithState(
-        _hourly_revenue_state(lateness_hours), HOURLY_OUTPUT, HOURLY_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode(
-        "append"
-    )
-    return _trigger(writer, available_now, interval).start(output_path)
+        hour.alias("pickup_hour_start"), fare.alias("fare"), on_time.alias("on_time"))
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("pickup_hour_start").agg(
+            F.count_if("on_time").alias("trips"),
+            F.coalesce(F.sum(F.when(F.col("on_time"), F.col("fare"))), F.lit(0.0)).alias("fare_sum"),
+            F.count_if(~F.col("on_time")).alias("late_rows"),
+        ).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
-def read_hourly_revenue(spark: SparkSession, output_path: str, final_rows: DataFrame | None = None) -> DataFrame:
-    """Hourly totals from the emitted rows: on-time totals plus late counts per hour."""
-    emitted = spark.read.parquet(output_path)
-    if final_rows is not None:
-        emitted = emitted.unionByName(final_rows)
-    return emitted.groupBy("pickup_hour_start").agg(
-        F.sum("trips").cast("bigint").alias("trips"), F.sum("fare_sum").alias("fare_sum"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-    )
-
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    return _trigger(writer, available_now, interval).start()
 
-def pending_hourly_totals(spark: SparkSession, checkpoint_path: str) -> DataFrame:
-    """On-time totals of hours not final yet, read from the stream's state store.
 
-    An hour is emitted once the landing clock passes its deadline; when the
-    input ends first, its running totals are still in the checkpointed state.
-    """
-    state = spark.read.format("statestore").load(checkpoint_path)
-    return state.select(
-        F.col("key").getField("pickup_hour_start").alias("pickup_hour_start"),
-        F.col("value").getField("groupState").getField("trips").cast("long").alias("trips"),
-        F.col("value").getField("groupState").getField("fare_sum").alias("fare_sum"),
-        F.lit(0).cast("long").alias("late_rows"),
+def read_hourly_revenue(spark: SparkSession, output_path: str) -> DataFrame:
+    """Hourly totals over all batches: on-time trips and revenue, and late rows."""
+    return spark.read.parquet(output_path).groupBy("pickup_hour_start").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("fare_sum").alias("fare_sum"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
     )

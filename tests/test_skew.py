@@ -16,7 +16,7 @@ def test_numbering_a_hot_group_matches_row_number(spark):
     rows += [(k, 10_000 + k * 10 + j, base + dt.timedelta(minutes=j)) for k in range(2, 40) for j in range(3)]
     df = spark.createDataFrame(rows, "trip_id bigint, correction_id bigint, corrected_at timestamp")
     got = number_within_groups(df, "trip_id", ["corrected_at", "correction_id"], "corrected_at",
-                               partitions=16)
+                               F.date_trunc("hour", "corrected_at"))
     w = Window.partitionBy("trip_id").orderBy("corrected_at", "correction_id")
     expected = df.withColumn("version", F.row_number().over(w).cast("int")).withColumn(
         "next_value", F.lead("corrected_at").over(w))
