@@ -31,7 +31,7 @@ RANK_GROUPS = 256
 #: Bytes of text tokenized at once.
 SLICE_BYTES = 8_000_000
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 400_000
 #: Words encoded in one call; the tokenizer's own results take far more memory than the ids.
 ENCODED_WORDS = 10_000
 
