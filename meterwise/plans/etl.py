@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from meterwise.plans.processing import add_features, run_transform
 from meterwise.schema import OUTPUT_COLUMNS
 from meterwise.session import materialize, remove_scratch, scratch_location
 from meterwise.sources import catalog, landed_csv
+from meterwise.sources.folders import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +68,7 @@ def run_trip_etl(
     run = run_transform(raw, config)
     scratch = scratch_location(run.valid)
     table = catalog.publish_catalog_table(
-        run.table, database, processed_table, output_path, "append",
+        run.table.withColumn("VendorID", F.col("VendorID").try_cast("int")), database, processed_table, output_path, "append",
         database_location=database_location,
     )
     # The validated rows were written for this run only; the published table is its own copy.
@@ -86,7 +88,8 @@ PARTITION_COLUMNS = ("pickup_year", "pickup_month")
 
 def write_partitioned_trips(processed: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write processed trips partitioned by pickup year and month; return them read back."""
-    with_pickup_month(processed).write.mode(mode).option("compression", "snappy").partitionBy(
+    # rows of a month are gathered first, so that its files do not grow with the number of tasks
+    with_pickup_month(processed).hint("rebalance", *PARTITION_COLUMNS).write.mode(mode).option("compression", "snappy").partitionBy(
         *PARTITION_COLUMNS
     ).parquet(path)
     return read_partitioned_trips(processed.sparkSession, path)
@@ -107,13 +110,18 @@ def replace_month_partition(
 
     Dynamic partition overwrite writes the month to a staging folder and swaps
     only that partition at job commit; other partitions' files are not touched.
+    A month without rows is emptied.
     """
     rows = with_pickup_month(processed).where(
         (F.col("pickup_year") == year) & (F.col("pickup_month") == month)
     )
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-        "compression", "snappy"
-    ).partitionBy(*PARTITION_COLUMNS).parquet(path)
+    if rows.isEmpty():
+        # dynamic overwrite leaves partitions without new rows as they are
+        rows.drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(f"{path}/pickup_year={year}/pickup_month={month}")
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+            "compression", "snappy"
+        ).partitionBy(*PARTITION_COLUMNS).parquet(path)
     return read_partitioned_trips(processed.sparkSession, path)
 
 
@@ -179,11 +187,9 @@ def process_by_landing_day(raw: DataFrame, config: EtlConfig = EXACT_CONFIG) ->
 
 def appended_landing_days(spark: SparkSession, path: str) -> set:
     """Landing days whose partitions are committed at ``path``."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return set()
-    return {r[0] for r in df.select("landed_date").distinct().collect()}
+    return {r[0] for r in spark.read.parquet(path).select("landed_date").distinct().collect()}
 
 
 def incremental_trip_etl(
@@ -208,10 +214,12 @@ def incremental_trip_etl(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[i:i + days_per_commit]
-        batch = raw.where(F.to_date("landed_at").isin(*chunk))
+        # the range reaches the file reader; the list of days then picks exactly
+        span = (F.col("landed_at") >= F.lit(chunk[0])) & (F.col("landed_at") < F.lit(chunk[-1] + timedelta(days=1)))
+        batch = raw.where(span & F.to_date("landed_at").isin(*chunk))
         out = process_by_landing_day(batch, config)
         scratch = scratch_location(out)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        out.hint("rebalance", "landed_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
             "compression", "snappy"
         ).partitionBy("landed_date").parquet(path)
         remove_scratch(spark, scratch)

@@ -22,9 +22,10 @@ from meterwise.operators.outliers import approx_quantile, exact_quantile, filter
 from meterwise.plans import etl
 from meterwise.plans.processing import ProcessedTrips, run_transform, trip_features as _features
 from meterwise.schema import CAST_COLUMNS, RAW_COLUMNS
-from meterwise.session import materialize, pin_utc, scratch_path
+from meterwise.session import pin_utc, scratch_path
 from meterwise.sources import catalog, landed_csv
 from meterwise.sources.tables import read_table
+from meterwise.streaming import corrections as trips_table
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,12 +68,19 @@ def filter_valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_trips(spark, tables_dir)
 
 
-def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated, cast rows failing validity, with the first rule broken."""
+def _side_table(df: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Write a table at ``path`` (by default a new scratch folder), replacing its earlier copy; read it back."""
+    path = path or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def quarantine_invalid_trips(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Deduplicated, cast rows failing validity, with the first rule broken, stored as a table for inspection."""
     raw = raw_trips(spark, tables_dir)
     cast = cleaning.cast_trip_records(cleaning.dedup_rows(raw))
     _, invalid = cleaning.split_valid_invalid(cast)
-    return invalid.select("trip_id", "landed_at", "reason")
+    return _side_table(invalid.select("trip_id", "landed_at", "reason"), "quarantined-trips", quarantine_path)
 
 
 def _cutoff_row(spark: SparkSession, n: int, cutoff: float | None) -> DataFrame:
@@ -288,18 +296,20 @@ def latest_correction_per_trip(spark: SparkSession, tables_dir: str) -> DataFram
     return corrections.latest_correction_per_trip(_corrections(spark, tables_dir))
 
 
-def merge_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated trips with the corrections feed applied."""
-    trips = cleaning.dedup_rows(raw_trips(spark, tables_dir)).select(*RAW_COLUMNS)
-    return corrections.merge_trip_corrections(trips, _corrections(spark, tables_dir))
+def merge_trip_corrections(spark: SparkSession, tables_dir: str, trips_path: str | None = None) -> DataFrame:
+    """Deduplicated trips, stored at ``trips_path``, with the corrections feed merged into the stored table."""
+    path = trips_path or scratch_path(spark, "corrected-trips")
+    trips_table.create_trips_table(cleaning.dedup_rows(raw_trips(spark, tables_dir)).select(*RAW_COLUMNS), path)
+    trips_table.upsert_corrections(path, _corrections(spark, tables_dir), trips_table.next_batch(spark, path))
+    return trips_table.read_trips_table(spark, path, list(RAW_COLUMNS))
 
 
-def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_corrections(spark: SparkSession, tables_dir: str, review_path: str | None = None) -> DataFrame:
     """Corrections of unknown trips, written to a review table and read back."""
     orphans = corrections.orphan_corrections(
         _corrections(spark, tables_dir), raw_trips(spark, tables_dir)
     )
-    return materialize(orphans, "orphan-corrections-review")
+    return _side_table(orphans, "orphan-corrections", review_path)
 
 
 def trip_fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Streaming upsert of the corrections feed into the deduplicated trips table.
 
-The trips table is stored in hash buckets of ``trip_id`` (one folder per
-bucket), and keeps, next to each corrected field, the (time, id) order of the
-correction that set it.  A micro-batch reduces its corrections per trip
-(map-side combined), and rewrites only the buckets it touches with dynamic
-partition overwrite.  Merging keeps, per field, the value with the larger
-order and drops a trip once any delete arrived, so the result does not depend
-on how the feed is batched, on repeated deliveries, or on a batch being
-replayed after a restart.
+The table is merged on read.  A micro-batch reduces its corrections per trip
+(map-side combined) and stores only those effects, in a folder of its own, so a
+small batch costs little however large the table is.  Readers join the trips with
+the effects stored since the last merged copy; now and then the stream writes a
+new merged copy.
+
+Each field keeps the (time, id) order of the correction that set it.  The value
+with the larger order wins and any delete drops the trip, so the result does not
+depend on how the feed is batched, on repeated deliveries, or on a batch being run
+again after a stop.  Every folder appears in one step.
 """
 
 from __future__ import annotations
@@ -18,28 +20,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterwise.operators.corrections import CORRECTED_FIELDS, normalize_corrections
+from meterwise.sources.folders import folder_numbers, write_once
 
-# Hash buckets of the trips table.  A micro-batch rewrites only the buckets its
-# corrections touch, so buckets should stay small (about 1 GB each): choose
-# roughly the table size in GB.
-BUCKETS = 4096
-
-
-def _bucket(col: str = "trip_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+#: Stored batches after which the stream writes a new merged copy of the trips.
+BATCHES_PER_MERGE = 500
 
 
 def _order():
     return F.struct("corrected_at", "correction_id")
 
 
-def create_trips_table(trips: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write the starting trips table: rows with empty correction orders, bucketed by trip id."""
-    out = trips.withColumns({f"_at_{f}": F.lit(None).cast("struct<corrected_at:timestamp,correction_id:bigint>")
-                             for f in CORRECTED_FIELDS})
-    out.withColumn("bucket", _bucket("trip_id", buckets)).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(path)
+def create_trips_table(trips: DataFrame, path: str) -> None:
+    """Write the starting trips table, no field corrected yet; a table already at ``path`` is kept."""
+    none = F.lit(None).cast("struct<corrected_at:timestamp,correction_id:bigint>")
+    write_once(trips.withColumns({f"_at_{f}": none for f in CORRECTED_FIELDS}), f"{path}/merged=0")
 
 
 def batch_effects(corrections: DataFrame) -> DataFrame:
@@ -53,36 +47,52 @@ def batch_effects(corrections: DataFrame) -> DataFrame:
     return norm.groupBy(F.col("trip_id").alias("_trip")).agg(*aggs)
 
 
-def upsert_corrections(spark: SparkSession, path: str, corrections: DataFrame, buckets: int = BUCKETS) -> None:
-    """Merge one batch of corrections into the trips table, rewriting only touched buckets."""
-    effects = batch_effects(corrections).withColumn("_b", _bucket("_trip", buckets)).persist()
-    touched = [r["_b"] for r in effects.select("_b").distinct().collect()]
-    if not touched:
-        effects.unpersist()
-        return
-    current = spark.read.parquet(path).where(F.col("bucket").isin(*touched))
-    joined = current.join(effects, F.col("trip_id") == F.col("_trip"), "left")
-    kept = joined.where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
+def upsert_corrections(path: str, corrections: DataFrame, batch_id: int) -> None:
+    """Store one batch of corrections with the trips table; a batch already stored is left alone."""
+    write_once(batch_effects(corrections), f"{path}/_effects/batch_id={batch_id}")
+
+
+def _pending(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """The number of the newest merged copy, and the batches that it does not hold."""
+    merged = folder_numbers(spark, path, "merged")[-1]
+    return merged, [b for b in folder_numbers(spark, f"{path}/_effects", "batch_id") if b >= merged]
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number of the next batch to store."""
+    merged, batches = _pending(spark, path)
+    return batches[-1] + 1 if batches else merged
+
+
+def _current(spark: SparkSession, path: str) -> DataFrame:
+    merged, batches = _pending(spark, path)
+    trips = spark.read.parquet(f"{path}/merged={merged}")
+    if not batches:
+        return trips
+    stored = spark.read.parquet(*[f"{path}/_effects/batch_id={b}" for b in batches])
+    newest = [F.max_by(f"_new_{f}", F.col(f"_new_{f}")["o"]).alias(f"_new_{f}") for f in CORRECTED_FIELDS]
+    effects = stored.groupBy("_trip").agg(F.max("_deleted").alias("_deleted"), *newest)
+    joined = trips.join(effects, F.col("trip_id") == F.col("_trip"), "left")
     cols = {}
     for f in CORRECTED_FIELDS:
         new, at = F.col(f"_new_{f}"), F.col(f"_at_{f}")
         take = new["o"].isNotNull() & (at.isNull() | (new["o"] > at))
-        cols[f] = F.when(take, new["v"].cast(current.schema[f].dataType)).otherwise(F.col(f))
+        cols[f] = F.when(take, new["v"].cast(trips.schema[f].dataType)).otherwise(F.col(f))
         cols[f"_at_{f}"] = F.when(take, new["o"]).otherwise(at)
-    merged = kept.withColumns(cols).select(*current.columns)
-    # Stage the merged buckets first: the overwrite must not read what it replaces.
-    staged = f"{path}/_staging"
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(path)
-    effects.unpersist()
+    return joined.where(F.coalesce("_deleted", F.lit(0)) == 0).withColumns(cols).select(*trips.columns)
+
+
+def merge_stored_corrections(spark: SparkSession, path: str) -> None:
+    """Write a new merged copy of the trips, so that readers need not join the batches stored so far."""
+    _, batches = _pending(spark, path)
+    if batches:
+        write_once(_current(spark, path), f"{path}/merged={batches[-1] + 1}")
 
 
 def start_corrections_upsert_stream(
     spark: SparkSession, source_path: str, schema: StructType, table_path: str,
     checkpoint_path: str, max_files_per_trigger: int = 1, available_now: bool = True,
-    interval: str = "1 minute", buckets: int = BUCKETS,
+    interval: str = "1 minute", batches_per_merge: int = BATCHES_PER_MERGE,
 ) -> StreamingQuery:
     """Apply correction files landing in ``source_path`` to the trips table at ``table_path``."""
     feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
@@ -90,7 +100,9 @@ def start_corrections_upsert_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_corrections(spark, table_path, batch, buckets)
+        upsert_corrections(table_path, batch, batch_id)
+        if len(_pending(spark, table_path)[1]) >= batches_per_merge:
+            merge_stored_corrections(spark, table_path)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -98,5 +110,5 @@ def start_corrections_upsert_stream(
 
 
 def read_trips_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The trips table's rows, without bookkeeping columns."""
-    return spark.read.parquet(path).select(*columns)
+    """The trips with all stored corrections applied, without bookkeeping columns."""
+    return _current(spark, path).select(*columns)

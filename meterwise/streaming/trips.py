@@ -1,9 +1,9 @@
 """Streaming trip records: cleaning with dedup against all history, and two live reports.
 
-The cleaned stream ("silver") deduplicates exact copies with a watermark on
-``landed_at``: copies of a row share its landing time, so once the landing
-clock has moved past a row's time its copies can no longer arrive and its
-dedup state is dropped.  The reports read the silver output as a stream.
+The cleaned stream ("silver") keeps the distinct raw rows it has seen, by landing
+day.  Copies of a row share its landing time, so a batch is compared only with the
+stored rows of its own landing days, however late these arrive.  The reports read
+the silver output as a stream.
 """
 
 from __future__ import annotations
@@ -17,26 +17,35 @@ from meterwise.config import DEFAULT_CONFIG, EtlConfig
 from meterwise.operators.cleaning import cast_trip_records, filter_valid_trips, require_columns
 from meterwise.plans.processing import add_features
 from meterwise.schema import FEATURE_COLUMNS
-
-# How far the landing clock may run ahead of a row's landing time before its
-# dedup state is dropped (input arrives in landing order; this absorbs
-# reordering within the landing feed).
-DEDUP_DELAY = "1 hour"
+from meterwise.sources.folders import folder_numbers, path_exists, write_once
 
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def clean_trip_stream(raw_stream: DataFrame, config: EtlConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Dedup against all history, cast, validate and featurize a stream of raw trip rows.
+def new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The batch's distinct rows that no earlier batch holds, stored under ``path`` and read back."""
+    spark = batch.sparkSession
+    rows = batch.withColumn("landed_day", F.coalesce(F.to_date("landed_at").cast("string"), F.lit("none"))).distinct()
+    own = f"{path}/batch_id={batch_id}"
+    if not path_exists(spark, own):
+        earlier = [f"{path}/batch_id={b}" for b in folder_numbers(spark, path, "batch_id") if b < batch_id]
+        if earlier:
+            days = [r[0] for r in rows.select("landed_day").distinct().collect()]
+            stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*earlier)
+            rows = rows.subtract(stored.where(F.col("landed_day").isin(days)).select(*rows.columns))
+        write_once(rows, own, ("landed_day",))
+    return spark.read.schema(rows.schema).parquet(own).select(*batch.columns)
+
+
+def clean_trip_rows(rows: DataFrame, config: EtlConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cast, validate and featurize distinct raw trip rows.
 
     The result keeps ``landed_at`` next to the feature columns, for reports
     that need the landing time.
     """
-    require_columns(raw_stream)
-    unique = raw_stream.withWatermark("landed_at", DEDUP_DELAY).dropDuplicates()
-    valid = filter_valid_trips(cast_trip_records(unique), config)
+    valid = filter_valid_trips(cast_trip_records(rows), config)
     return add_features(valid, config).select("landed_at", *FEATURE_COLUMNS)
 
 
@@ -47,16 +56,20 @@ def start_clean_trip_stream(
 ) -> StreamingQuery:
     """Stream Parquet trip files landing in ``source_path`` into cleaned rows at ``output_path``.
 
-    Files are taken oldest first; the file sink's commit log and the
-    checkpoint make every landed file's rows appear in the output exactly once.
+    Files are taken oldest first.  A batch writes folders of its own, each in one
+    step and only once, so every landed row appears in the output exactly once.
     """
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         source_path
     )
-    writer = clean_trip_stream(raw).writeStream.format("parquet").option(
-        "checkpointLocation", checkpoint_path
-    ).outputMode("append")
-    return _trigger(writer, available_now, interval).start(output_path)
+    require_columns(raw)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = new_rows(batch, batch_id, f"{output_path}/_rows")
+        write_once(clean_trip_rows(rows), f"{output_path}/batch_id={batch_id}")
+
+    writer = raw.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_clean_trips(spark: SparkSession, output_path: str) -> DataFrame:
