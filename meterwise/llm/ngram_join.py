@@ -8,8 +8,10 @@ shared ones thins them out.  Only pairs that share as many as asked are verified
 whole sets.
 
 A shingle that very many similar documents hold would make a pair of any two of
-them.  Its holders are linked through one of them at a time, and only pairs that
-are still in different groups after that are listed.
+them.  Its holders are linked through one of them at a time.  Those that are still
+in different groups after that are compared by small bitmaps of their sets: each
+bit tells whether an odd number of shingles fall on it, so no more bits differ than
+shingles do.  Only pairs whose bitmaps are close enough are listed.
 
 The order puts rare shingles first.  Frequencies are counted over all documents
 in a table of fixed size.
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.arrow_text import SPACES, hash_prefix_sums, mix, span_hashes, text_slices, words
@@ -37,6 +39,8 @@ MOST_SHARED = 4
 FEW_HOLDERS = 100
 #: Passes that link the holders of other shingles through one of them, before the pairs left are listed.
 HUB_ROUNDS = 4
+#: 64-bit words in the bitmap of a set.
+BITMAP_WORDS = 16
 _WORD = np.ones(256, bool)
 _WORD[SPACES] = False
 
@@ -121,6 +125,22 @@ def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[
     return shingles[order[:n - least + asked]], asked
 
 
+def _bitmaps(row: np.ndarray, shingles: np.ndarray, n: int) -> pa.ListArray:
+    """For each of ``n`` sets, bits that tell whether an odd number of its shingles fall on them."""
+    width = 64 * BITMAP_WORDS
+    bit = (shingles.view(np.uint64) >> np.uint64(40)) % np.uint64(width)
+    odd = np.bincount(row * width + bit.astype(np.int64), minlength=n * width).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BITMAP_WORDS, pa.int32()),
+                                    pa.array(np.packbits(odd).view(np.int64)))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sets of n and other_n shingles with these bitmaps can be similar enough; never false for similar ones."""
+    differing = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i]))
+                     for i in range(BITMAP_WORDS)), F.lit(0))
+    return differing * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("rep_id").alias("a"), F.col("shingles").alias("sa"))
@@ -190,12 +210,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for first, last, shingles, at in _shingle_sets(batch.column("text"), shingle_words):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first),
-                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles))], ["rep_id", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles)),
+                     _bitmaps(np.repeat(np.arange(last - first), np.diff(at)), shingles, last - first)],
+                    ["rep_id", "shingles", "bitmap"])
 
     wanted = (pairs.select(F.col("a").alias("rep_id")).unionByName(pairs.select(F.col("b").alias("rep_id")))
               .unionByName(many.select("rep_id")).distinct())
     sets = materialize(source.join(wanted, F.col("doc_id") == F.col("rep_id"), "left_semi")
-                       .mapInArrow(sets_of, "rep_id bigint, shingles array<bigint>"), "shingle-sets")
+                       .mapInArrow(sets_of, "rep_id bigint, shingles array<bigint>, bitmap array<bigint>"), "shingle-sets")
     links = materialize(_verified(pairs, sets, percent), "similar")
     groups = connected_components(links)
 
@@ -217,8 +239,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                               F.col("n").alias("other_n"), F.col("component").alias("other"))
             other = grouped.groupBy("shingle").agg(F.min(holder).alias("m")).select("shingle", "m.b", "m.other_n", "m.other")
         else:
+            grouped = grouped.join(sets.select("rep_id", "bitmap"), "rep_id")
             other = grouped.select("shingle", F.col("rep_id").alias("b"), F.col("n").alias("other_n"),
-                                   F.col("component").alias("other"))
+                                   F.col("component").alias("other"), F.col("bitmap").alias("other_bitmap"))
+            fits = fits & (F.col("rep_id") > F.col("b")) & _may_be_similar(percent)
         pairs = (grouped.join(other, "shingle").where((F.col("component") != F.col("other")) & fits)
                  .select(F.greatest("rep_id", "b").alias("a"), F.least("rep_id", "b").alias("b")).distinct())
         links = links.unionByName(materialize(_verified(pairs, sets, percent), "similar"))
