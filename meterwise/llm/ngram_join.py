@@ -245,8 +245,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             fits = fits & (F.col("rep_id") > F.col("b")) & _may_be_similar(percent)
         pairs = (grouped.join(other, "shingle").where((F.col("component") != F.col("other")) & fits)
                  .select(F.greatest("rep_id", "b").alias("a"), F.least("rep_id", "b").alias("b")).distinct())
-        links = links.unionByName(materialize(_verified(pairs, sets, percent), "similar"))
-        groups = connected_components(links)
+        links = materialize(_verified(pairs, sets, percent), "similar")
+        if links.isEmpty():
+            continue
+        # the groups so far, as links to their smallest members, stand for all earlier links
+        groups = connected_components(links.unionByName(groups.select(F.col("node").alias("a"),
+                                                                      F.col("component").alias("b"))))
         if turn < HUB_ROUNDS:
             grouped = still_open(groups)
     final = (reps.join(groups, F.col("rep_id") == F.col("node"), "left")
