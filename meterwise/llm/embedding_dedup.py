@@ -1,9 +1,12 @@
 """Near-duplicate embeddings: spherical k-means cells and cosine products within them.
 
 Vectors are assigned to the cell of their nearest centroid.  A vector that lies
-close to the border of another cell is also sent there as a guest, so that
-near-duplicates on both sides of a border meet.  Cells are cut into blocks, and
-a task multiplies one pair of blocks.
+close enough to the border of another cell to have a near-duplicate beyond it is
+also sent there as a guest, so every pair of near-duplicates meets.  Cells are
+cut into blocks, and a task multiplies one pair of blocks.
+
+Cells save work only where the vectors form groups.  Vectors spread evenly over
+many dimensions all lie near every border, and then all pairs are compared.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ MAX_CELLS = 4_096
 ROUNDS = 3
 #: Vectors of one side of a product.
 BLOCK_ROWS = 2_048
-#: How far beyond a border guests are sent, in standard deviations of the shift that a
-#: near-duplicate's difference, pointing anywhere, gives it across that border.
-BORDER_DEVIATIONS = 4.0
+#: Vectors assigned to cells at once, and copies sent on at once.
+SLICE_ROWS = 1_024
+SENT_ROWS = 16_384
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -66,9 +69,13 @@ def _centroids(vectors: DataFrame, cells: int, rounds: int) -> np.ndarray:
     return centroids
 
 
-def _cells(centroids: np.ndarray, similarity: float, deviations: float):
-    """A function from vectors to (row, cell, home) for their home and the cells they visit."""
-    reach = math.sqrt(max(0.0, 2 - 2 * similarity)) * min(1.0, deviations / math.sqrt(centroids.shape[1]))
+def _cells(centroids: np.ndarray, similarity: float):
+    """A function from vectors to (row, cell, home) for their home and the cells they visit.
+
+    Vectors at home on the two sides of a border and linked are at most ``reach``
+    apart, so neither lies further than that from the border.
+    """
+    reach = math.sqrt(max(0.0, 2 - 2 * similarity))
     apart = np.sqrt(np.maximum(0, 2 - 2 * centroids @ centroids.T)) * reach + 1e-9
 
     def assign(rows: np.ndarray):
@@ -84,15 +91,58 @@ def _cells(centroids: np.ndarray, similarity: float, deviations: float):
     return assign
 
 
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def _block_pairs(units: DataFrame, assign, cells: int) -> DataFrame:
+    """Copies of the vectors for each pair of blocks (cell, low, high) that they take part in.
+
+    A cell's own blocks come first and meet each other and the guests' blocks;
+    guests do not meet each other there.
+    """
+    def count(batches):
+        held = np.zeros((2, cells), np.int64)
+        for part in _slices(batches):
+            _, cell, home = assign(_matrix(part.column("unit")))
+            held += [np.bincount(cell[home], minlength=cells), np.bincount(cell[~home], minlength=cells)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int64()), *map(pa.array, held)],
+                                         ["cell", "own", "guests"])
+
+    held = (units.select("unit").mapInArrow(count, "cell bigint, own bigint, guests bigint")
+            .groupBy("cell").agg(F.sum("own").alias("own"), F.sum("guests").alias("guests")).orderBy("cell").toArrow())
+    own_blocks, guest_blocks = (held.column(x).to_numpy() // BLOCK_ROWS + 1 for x in ("own", "guests"))
+
+    def send(batches):
+        for part in _slices(batches):
+            row, cell, home = assign(_matrix(part.column("unit")))
+            deal, own, guests = part.column("deal").to_numpy()[row], own_blocks[cell], guest_blocks[cell]
+            block = np.where(home, deal % own, own + deal % guests)
+            met = np.where(home, own + guests, own)
+            ends = np.cumsum(met)
+            for start in range(0, ends[-1], SENT_ROWS):
+                copy = np.arange(start, min(start + SENT_ROWS, ends[-1]))
+                at = np.searchsorted(ends, copy, side="right")
+                other, mine = copy - (ends - met)[at], block[at]
+                taken = part.select(["rep_id", "copies", "unit"]).take(pa.array(row[at]))
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns, *map(pa.array, (cell[at], np.minimum(mine, other), np.maximum(mine, other), mine))],
+                    ["rep_id", "copies", "unit", "cell", "low", "high", "block"])
+
+    return units.select("rep_id", "copies", "unit", F.xxhash64("rep_id").alias("deal")).mapInArrow(
+        send, "rep_id bigint, copies bigint, unit array<double>, cell bigint, low bigint, high bigint, block bigint")
+
+
 def _link_block(key, table: pa.Table, similarity: float) -> pa.Table:
     """Links of one pair of blocks: per vector the number found and the smallest vector linked."""
     _, low, high = (x.as_py() for x in key)
     ids, copies = table.column("rep_id").to_numpy(), table.column("copies").to_numpy()
-    home, block = table.column("home").to_numpy(zero_copy_only=False), table.column("block").to_numpy()
+    block = table.column("block").to_numpy()
     rows = _matrix(table.column("unit").combine_chunks())
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     linked = rows[left] @ rows[right].T >= similarity
-    linked &= home[left][:, None] | home[right][None, :]
     if low == high:
         np.fill_diagonal(linked, False)
     a, b = np.nonzero(linked)
@@ -116,16 +166,12 @@ def _link_block(key, table: pa.Table, similarity: float) -> pa.Table:
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           similarity: float = SIMILARITY, cell_rows: int = CELL_ROWS,
-                           border_deviations: float = BORDER_DEVIATIONS) -> DataFrame:
+                           similarity: float = SIMILARITY, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Link vectors whose cosine is at least ``similarity`` and keep one of each linked group.
 
     Returns one row per input row: the id, ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest id reachable by links) and
-    ``kept``.  No pair below the threshold is linked.  A pair in different
-    cells is missed only if its difference points across their border by more
-    than ``border_deviations`` standard deviations; at the square root of the
-    dimension none can be missed.
+    ``kept``.  Every pair at the threshold or above is linked, and no other.
 
     Vectors that are NULL, zero, or hold NULL, NaN or infinite components link
     with nothing, as do vectors of another length than the commonest.  Equal
@@ -148,25 +194,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     dimension, n = sizes[0]
     units = distinct.where(F.size("unit") == dimension)
     cells = int(min(MAX_CELLS, max(1, n // cell_rows)))
-    assign = _cells(_centroids(units, cells, ROUNDS), similarity, border_deviations)
-
-    def send(batches):
-        for batch in batches:
-            row, cell, home = assign(_matrix(batch.column("unit")))
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([taken.column("rep_id"), taken.column("copies"), taken.column("unit"),
-                                              pa.array(cell, pa.int64()), pa.array(home)],
-                                             ["rep_id", "copies", "unit", "cell", "home"])
-
-    sent = materialize(units.select("rep_id", "copies", "unit").mapInArrow(
-        send, "rep_id bigint, copies bigint, unit array<double>, cell bigint, home boolean"), "cells")
-    blocks = sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    placed = sent.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("rep_id"), "blocks"))
-    pairs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    assign = _cells(_centroids(units, cells, ROUNDS), similarity)
     found = materialize(
-        pairs.select("cell", "low", "high", "block", "rep_id", "copies", "unit", "home")
-        .groupBy("cell", "low", "high")
+        _block_pairs(units, assign, cells).groupBy("cell", "low", "high")
         .applyInArrow(lambda key, table: _link_block(key, table, similarity),
                       "rep_id bigint, n_links bigint, low bigint"), "vector-links")
     groups = connected_components(found.select(F.col("rep_id").alias("a"), F.col("low").alias("b")))
