@@ -55,22 +55,42 @@ def _shards(slots: DataFrame, shards: int) -> DataFrame:
     return slots.sparkSession.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
 
 
-def assign_slots(slots: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The first version of a map: (version, vslot, shard) from the bytes of each slot."""
+def complete_slot_map(slot_map: DataFrame, shards: int, n_slots: int = SLOTS) -> DataFrame:
+    """The map with the slots that it lacks, each dealt to the shard with the fewest slots.
+
+    This depends on the map alone, so a slot has the same shard whatever data
+    is placed by it.
+    """
+    held = slot_map.select("version", "vslot", "shard")
+    every = slot_map.sparkSession.range(n_slots, numPartitions=1).select(F.col("id").cast("int").alias("vslot"))
+    lacking = every.join(held, "vslot", "left_anti").withColumn("bytes", F.lit(1).cast("long"))
+    loads = (_shards(slot_map, shards).join(held.groupBy("shard").agg(F.count("*").alias("bytes")), "shard", "left")
+             .select("shard", F.coalesce("bytes", F.lit(0)).alias("bytes")))
+    version = held.agg(F.coalesce(F.max("version"), F.lit(1)).alias("version"))
+    return held.unionByName(_deal(lacking, loads).crossJoin(version))
+
+
+def assign_slots(slots: DataFrame, shards: int = SHARDS, n_slots: int = SLOTS) -> DataFrame:
+    """The first version of a map: (version, vslot, shard) from the bytes of each slot.
+
+    It lists all slots, so that it also places records that come later.
+    """
     loads = _shards(slots, shards).withColumn("bytes", F.lit(0).cast("long"))
-    return _deal(slots.select("vslot", "bytes"), loads).select(F.lit(1).alias("version"), "vslot", "shard")
+    filled = materialize(_deal(slots.select("vslot", "bytes").where("bytes > 0"), loads), "slot-map")
+    return complete_slot_map(filled.select(F.lit(1).alias("version"), "vslot", "shard"), shards, n_slots)
 
 
-def rebalance_slots(slot_map: DataFrame, slots: DataFrame, shards: int) -> DataFrame:
+def rebalance_slots(slot_map: DataFrame, slots: DataFrame, shards: int, n_slots: int = SLOTS) -> DataFrame:
     """The next version of a map, for new slot sizes or another number of shards.
 
     Every shard keeps its slots, smallest first, up to an equal share of all
     bytes.  Only the slots beyond it, new slots and those of removed shards are
-    dealt out again.
+    dealt out again.  Slots without a size are empty.
     """
     whole = Window.partitionBy()
     held = (
-        slots.select("vslot", "bytes").join(slot_map.select("vslot", "shard", "version"), "vslot", "left")
+        slots.select("vslot", "bytes").join(slot_map.select("vslot", "shard", "version"), "vslot", "full")
+        .withColumn("bytes", F.coalesce("bytes", F.lit(0)))
         .withColumn("version", F.max("version").over(whole) + 1)
         .withColumn("share", F.sum("bytes").over(whole) / shards)
         .withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")))
@@ -81,12 +101,12 @@ def rebalance_slots(slot_map: DataFrame, slots: DataFrame, shards: int) -> DataF
     stays = held.where("stays")
     loads = (_shards(slots, shards).join(stays.groupBy("shard").agg(F.sum("bytes").alias("bytes")), "shard", "left")
              .select("shard", F.coalesce("bytes", F.lit(0)).alias("bytes")))
-    moved = _deal(held.where("NOT stays"), loads)
-    return (
+    moved = _deal(held.where("NOT stays AND bytes > 0"), loads)
+    placed = materialize(
         stays.select("vslot", "shard").unionByName(moved)
         .join(held.select("vslot", "version"), "vslot")
-        .select("version", "vslot", "shard")
-    )
+        .select("version", "vslot", "shard"), "slot-map")
+    return complete_slot_map(placed, shards, n_slots)
 
 
 def shard_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS,
@@ -96,7 +116,8 @@ def shard_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per input row: the id, ``size`` (UTF-8 bytes of the text
     plus one), ``text_crc32``, ``vslot``, ``shard`` and ``position`` (gapless
     from 0 within the shard).  With a ``slot_map`` of earlier data, its shards
-    hold; otherwise a first map is made.
+    hold, and slots that it lacks are dealt to them; otherwise a first map for
+    ``shards`` shards is made.
 
     NULL texts have one byte of size.  Rows without an id share one slot, and
     repeated rows get positions of their own.  Other columns are ignored.
@@ -112,7 +133,11 @@ def shard_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     per_slot = rows.groupBy("vslot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     if slot_map is None:
-        slot_map = materialize(assign_slots(per_slot, shards), "slot-map")
+        slot_map = assign_slots(per_slot, shards, slots)
+    else:
+        last = slot_map.agg(F.max("shard")).first()[0]
+        slot_map = complete_slot_map(slot_map, shards if last is None else last + 1, slots)
+    slot_map = materialize(slot_map, "slot-map")
     earlier = Window.partitionBy("shard").orderBy("vslot").rowsBetween(Window.unboundedPreceding, -1)
     starts = (per_slot.join(slot_map.select("vslot", "shard"), "vslot")
               .select("vslot", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))
