@@ -137,7 +137,7 @@ def _block_pairs(units: DataFrame, assign, cells: int) -> DataFrame:
 
 def _link_block(key, table: pa.Table, similarity: float) -> pa.Table:
     """Links of one pair of blocks: per vector the number found and the smallest vector linked."""
-    _, low, high = (x.as_py() for x in key)
+    *_, low, high = (x.as_py() for x in key)
     ids, copies = table.column("rep_id").to_numpy(), table.column("copies").to_numpy()
     block = table.column("block").to_numpy()
     rows = _matrix(table.column("unit").combine_chunks())
@@ -174,8 +174,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``kept``.  Every pair at the threshold or above is linked, and no other.
 
     Vectors that are NULL, zero, or hold NULL, NaN or infinite components link
-    with nothing, as do vectors of another length than the commonest.  Equal
-    vectors are compared once and counted.  Other columns are ignored.
+    with nothing.  Vectors link with others of their own length.  Equal vectors
+    are compared once and counted.  Other columns are ignored.
     """
     row_id, vector = F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -186,17 +186,20 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         scaled.groupBy("scaled").agg(F.min("vec_id").alias("rep_id"), F.count("*").alias("copies"))
         .withColumn("length", F.sqrt(F.expr("aggregate(scaled, 0D, (s, x) -> s + x * x)")))
         .select("rep_id", "copies", "scaled", F.expr("transform(scaled, x -> x / length)").alias("unit")), "vectors")
-    sizes = distinct.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    everything = vectors.select(row_id)
-    if not sizes:
-        return everything.select(F.col("vec_id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                                 F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    dimension, n = sizes[0]
-    units = distinct.where(F.size("unit") == dimension)
-    cells = int(min(MAX_CELLS, max(1, n // cell_rows)))
-    assign = _cells(_centroids(units, cells, ROUNDS), similarity)
+    length = F.size("unit")
+    # vectors of a length that fill one block at most need no cells
+    large = (distinct.groupBy(length.alias("n")).count()
+             .where(F.col("count") > min(BLOCK_ROWS, 2 * cell_rows - 1)).orderBy("n").collect())
+    first = F.lit(0).cast("long")
+    pairs = distinct.where(~length.isin([n for n, _ in large])).select(
+        "rep_id", "copies", "unit", first.alias("cell"), first.alias("low"), first.alias("high"), first.alias("block"))
+    for dimension, n in large:
+        units = distinct.where(length == dimension)
+        cells = int(min(MAX_CELLS, max(1, n // cell_rows)))
+        assign = _cells(_centroids(units, cells, ROUNDS), similarity)
+        pairs = pairs.unionByName(_block_pairs(units, assign, cells))
     found = materialize(
-        _block_pairs(units, assign, cells).groupBy("cell", "low", "high")
+        pairs.withColumn("length", length).groupBy("length", "cell", "low", "high")
         .applyInArrow(lambda key, table: _link_block(key, table, similarity),
                       "rep_id bigint, n_links bigint, low bigint"), "vector-links")
     groups = connected_components(found.select(F.col("rep_id").alias("a"), F.col("low").alias("b")))
@@ -207,6 +210,6 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                     F.coalesce("component", "rep_id").alias("component_id")))
     linked = scaled.join(reps, "scaled").select("vec_id", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return everything.join(linked.dropDuplicates(["vec_id"]), "vec_id", "left").select(
+    return vectors.select(row_id).join(linked.dropDuplicates(["vec_id"]), "vec_id", "left").select(
         F.col("vec_id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
