@@ -88,6 +88,15 @@ def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_array(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of each row as one binary array, and per row the number of words before it."""
+    starts, ends, bounds = words(data, offsets, word_byte)
+    places = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=places[1:])
+    letters = data[word_byte[data]]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(letters)]), bounds
+
+
 def hash_prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running sums from which ``span_hashes`` takes the hash of any span."""
     power, _ = _powers(max(SLICE_BYTES + 1, len(data) + 1))
