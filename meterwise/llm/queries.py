@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterwise.llm.embedding_dedup import near_duplicate_vectors
 from meterwise.llm.exact_dedup import exact_duplicates
 from meterwise.llm.fm_index import remove_repeated_passages
+from meterwise.llm.lexical_search import rank_documents
 from meterwise.llm.mixing import mix_sources
 from meterwise.llm.ngram_join import similar_documents
 from meterwise.llm.packing import pack_documents
@@ -86,3 +87,8 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of the documents without strings of 50 bytes that an earlier document has."""
     left = remove_repeated_bytes(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the words they have in common."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
