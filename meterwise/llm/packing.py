@@ -98,7 +98,7 @@ def _word_ids(tokenizer, known: dict[str, bytes], words: list[str]) -> tuple[np.
     return np.frombuffer(b"".join(found), np.uint32), starts
 
 
-def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity: int):
+def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity: int, end_id: int):
     """Pieces of each text as (row, start, ids, tokens in the document).
 
     The tokenizer never joins across white space, so distinct words are encoded
@@ -113,14 +113,14 @@ def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity:
     ids = flat[np.repeat(starts[codes] - (ends - lengths), lengths) + np.arange(lengths.sum())]
     bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
     for row in range(len(texts)):
-        own = np.append(ids[bounds[row]:bounds[row + 1]], np.uint32(END_OF_TEXT)).astype("<u4")
+        own = np.append(ids[bounds[row]:bounds[row + 1]], np.uint32(end_id)).astype("<u4")
         for start in range(0, len(own), capacity):
             yield row, start, own[start:start + capacity], len(own)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
-    """Documents as token pieces of at most ``capacity`` ids; the last id of a document ends it.
+                 capacity: int = SEQUENCE_TOKENS, with_ids: bool = False, end_id: int = END_OF_TEXT) -> DataFrame:
+    """Documents as token pieces of at most ``capacity`` ids; ``end_id`` is added to each document.
 
     The tokenizer must not join across ASCII white space.
     """
@@ -135,7 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             first = 0
             while first < len(texts):
                 last = max(first + 1, int(np.searchsorted(size, size[first] + SLICE_BYTES, "right")) - 1)
-                found = list(_token_pieces(tokenizer, known, texts.slice(first, last - first), capacity))
+                found = list(_token_pieces(tokenizer, known, texts.slice(first, last - first), capacity, end_id))
                 columns = [
                     batch.column("doc_id").take(pa.array([first + x[0] for x in found], pa.int64())),
                     pa.array([x[1] for x in found], pa.int64()),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterwise.llm.embedding_dedup import near_duplicate_vectors
 from meterwise.llm.exact_dedup import exact_duplicates
 from meterwise.llm.fm_index import remove_repeated_passages
+from meterwise.llm.genetic_packing import pack_tightly
 from meterwise.llm.lexical_search import rank_documents
 from meterwise.llm.mixing import mix_sources
 from meterwise.llm.ngram_join import similar_documents
@@ -61,10 +62,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("rejected").alias("toxic"))
 
 
+def _vocabulary() -> str:
+    """The lower-case word vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into sequences of 4096 tokens of the lower-case word vocabulary."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(_table(spark, folder, "documents"), vocabulary)
+    return pack_documents(_table(spark, folder, "documents"), _vocabulary())
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into as few sequences of 4096 tokens as possible, cutting only longer ones."""
+    return pack_tightly(_table(spark, folder, "documents"), _vocabulary())
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
