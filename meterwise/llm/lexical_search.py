@@ -149,8 +149,10 @@ def _search(docs: DataFrame, items: DataFrame, top: int) -> DataFrame:
     winners = materialize(scored.where(F.col("place") <= top), "best-word-bags")
 
     # a class can hold a large share of all documents: first rank its members in parts
-    members = scoring.join(winners.select("factor", "bag").distinct(), ["factor", "bag"], "left_semi")
-    members = members.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(MEMBER_PARTS)))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(MEMBER_PARTS - 1).cast("long")))
+    winning = winners.select("factor", "bag").distinct().withColumn("part", parts)
+    members = (scoring.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(MEMBER_PARTS)))
+               .join(winning, ["factor", "bag", "part"], "left_semi"))
     for keys in (["factor", "bag", "part"], ["factor", "bag"]):
         by_id = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("id"))
         members = members.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= top)
