@@ -78,7 +78,7 @@ def fare_anomalies(valid: DataFrame, fence: float = 3.0, accuracy: int = 1000) -
     reason = (
         F.when((F.col("RatecodeID") == FLAT_RATE_CODE) & (F.col("fare_amount") != FLAT_FARE),
                F.lit("flat_fare_mismatch"))
-        .when((F.col("RatecodeID") != FLAT_RATE_CODE) & off_mile & off_minute,
+        .when(~F.col("RatecodeID").eqNullSafe(FLAT_RATE_CODE) & off_mile & off_minute,
               F.lit("rate_outlier"))
     )
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(

@@ -72,14 +72,15 @@ def top_pickup_zones(valid: DataFrame, top: int = 10) -> DataFrame:
 
 def stratified_sample(
     df: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 42,
-    strata: tuple[str, ...] = ("short", "medium", "long"),
+    strata: tuple[str, ...] = ("short", "medium", "long"), leave_out: tuple[str, ...] = ("cumulative_fare",),
 ) -> DataFrame:
     """Keep each row independently with probability ``fraction``, drawn within each stratum.
 
     Each row draws from a seeded hash of its values and, among equal rows, its
-    number, so a seed gives the same sample however the rows are laid out.
+    number, so a seed gives the same sample however the rows are laid out.  Columns in
+    ``leave_out``, whose last bits depend on the order of a sum, do not take part.
     """
-    values = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    values = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns if c not in leave_out])
     copy = F.row_number().over(Window.partitionBy("_values").orderBy("_values"))
     drawn = df.where(F.col(stratum).isin(*strata)).withColumn("_values", values).withColumn("_copy", copy)
     draw = F.pmod(F.xxhash64("_values", "_copy"), F.lit(2**40)) / F.lit(float(2**40))

@@ -359,3 +359,21 @@ FROM (SELECT VendorID, landed_at, CASE WHEN regexp_matches(tpep_pickup_datetime,
       FROM (SELECT DISTINCT * FROM trip_records))
 WHERE pickup_datetime IS NOT NULL
 GROUP BY 1, 2"""
+
+# Every landed row with its outcome: all but one of equal rows are duplicates.
+TRIP_LOAD_RECONCILIATION_SQL = rf"""WITH {_CUTOFF_CTE},
+copies AS (SELECT *, fare_amount AS raw_fare, count(*) AS n FROM trip_records GROUP BY ALL),
+judged AS (SELECT * FROM ({_CAST}, raw_fare, n FROM copies)),
+outcomes AS (
+  SELECT landed_at, raw_fare, n, CASE
+    WHEN fare_amount IS NULL THEN 'fare_missing' WHEN fare_amount < 0 THEN 'fare_negative'
+    WHEN trip_distance IS NULL THEN 'distance_missing' WHEN trip_distance < 0 THEN 'distance_negative'
+    WHEN passenger_count IS NULL THEN 'passengers_missing' WHEN passenger_count < 1 THEN 'passengers_below_one'
+    WHEN isnan(fare_amount) THEN 'fare_not_a_number'
+    WHEN fare_amount > (SELECT c FROM cut) THEN 'fare_outlier' ELSE 'published' END AS outcome
+  FROM judged
+  UNION ALL SELECT landed_at, raw_fare, n, 'duplicate' FROM judged, range(1, n)
+)
+SELECT landed_at::DATE AS landed_date, outcome, count(*) AS trip_rows,
+  coalesce(sum(raw_fare) FILTER (WHERE NOT isnan(raw_fare)), 0) AS fare_sum
+FROM outcomes GROUP BY ALL"""

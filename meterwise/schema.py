@@ -53,3 +53,11 @@ OUTPUT_COLUMNS: tuple[str, ...] = (
 FEATURE_COLUMNS: tuple[str, ...] = ("trip_id",) + tuple(
     c for c in OUTPUT_COLUMNS if c != "cumulative_fare"
 )
+
+# The partitioned trips when no month is left.
+EMPTY_PARTITIONED_TRIPS = (
+    "pickup_year int, pickup_month int, VendorID bigint, pickup_datetime timestamp, dropoff_datetime timestamp, "
+    "pickup_day_of_month int, trip_distance float, trip_duration_minutes double, fare_amount float, "
+    "cumulative_fare double, tip_percentage double, payment_type_desc string, pickup_hour int, "
+    "pickup_day_of_week int, is_weekend int, trip_category string, trip_type string, is_shared_ride int"
+)

@@ -42,7 +42,7 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-# Scratch folders this process created; only these may be removed.
+# Folders this process created; only these may be removed.
 _CREATED: set[str] = set()
 
 
@@ -53,6 +53,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+def mark_created(path: str) -> None:
+    """Note a folder that this process wrote, so that it may remove it again."""
+    _CREATED.add(path)
+
+
 def remove_scratch(spark: SparkSession, paths) -> None:
     """Delete scratch folders created by this process; any other path is left alone."""
     jvm = spark.sparkContext._jvm

@@ -47,6 +47,12 @@ def batch_effects(corrections: DataFrame) -> DataFrame:
     return norm.groupBy(F.col("trip_id").alias("_trip")).agg(*aggs)
 
 
+def combined_effects(stored: DataFrame) -> DataFrame:
+    """The effects of several batches as those of one; the order and repeats of batches do not matter."""
+    newest = [F.max_by(f"_new_{f}", F.col(f"_new_{f}")["o"]).alias(f"_new_{f}") for f in CORRECTED_FIELDS]
+    return stored.groupBy("_trip").agg(F.max("_deleted").alias("_deleted"), *newest)
+
+
 def upsert_corrections(path: str, corrections: DataFrame, batch_id: int) -> None:
     """Store one batch of corrections with the trips table; a batch already stored is left alone."""
     write_once(batch_effects(corrections), f"{path}/_effects/batch_id={batch_id}")
@@ -70,9 +76,7 @@ def _current(spark: SparkSession, path: str) -> DataFrame:
     if not batches:
         return trips
     stored = spark.read.parquet(*[f"{path}/_effects/batch_id={b}" for b in batches])
-    newest = [F.max_by(f"_new_{f}", F.col(f"_new_{f}")["o"]).alias(f"_new_{f}") for f in CORRECTED_FIELDS]
-    effects = stored.groupBy("_trip").agg(F.max("_deleted").alias("_deleted"), *newest)
-    joined = trips.join(effects, F.col("trip_id") == F.col("_trip"), "left")
+    joined = trips.join(combined_effects(stored), F.col("trip_id") == F.col("_trip"), "left")
     cols = {}
     for f in CORRECTED_FIELDS:
         new, at = F.col(f"_new_{f}"), F.col(f"_at_{f}")

@@ -47,10 +47,10 @@ def test_header_with_an_empty_name_or_an_extra_one_inside(spark):
     headers = spark.createDataFrame(
         [("gap", False, [None, *names[2:], names[0]]), ("inner", False, [names[0], "region", *names[1:]]),
          ("last", False, [*names, "region"])], "file_name string, has_bom boolean, header array<string>")
-    loose = {r["file_name"]: r for r in header_check(headers).collect()}
-    strict = {r["file_name"]: r["accepted"] for r in header_check(headers, extras_last=True).collect()}
-    assert loose["gap"]["missing_columns"] == [names[1]] and not loose["gap"]["accepted"]
-    assert loose["inner"]["accepted"] and strict == {"gap": False, "inner": False, "last": True}
+    found = {r["file_name"]: r for r in header_check(headers).collect()}
+    assert found["gap"]["missing_columns"] == [names[1]] and not found["gap"]["accepted"]
+    assert found["inner"]["order_ok"] and not found["inner"]["accepted"]
+    assert found["last"]["order_ok"] and found["last"]["accepted"]
 
 
 def test_exact_cutoff_with_more_values_than_the_bracket_holds(spark):
