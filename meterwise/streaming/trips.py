@@ -124,40 +124,68 @@ def read_airport_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 # ---- hourly revenue with late rows counted apart ------------------------------
 
+def _deadline(hour, lateness_hours: float):
+    """Landing time (microseconds) after which rows of a pickup hour are late."""
+    return F.unix_micros(hour) + F.lit(int((1 + lateness_hours) * 3_600_000_000))
+
+
 def start_hourly_revenue_stream(
     spark: SparkSession, silver_path: str, silver_schema: StructType, output_path: str,
     checkpoint_path: str, lateness_hours: float = 72.0, available_now: bool = True,
-    interval: str = "1 minute",
+    interval: str = "1 minute", max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Hourly trips and revenue by pickup hour; rows landing over ``lateness_hours``
     after the hour's end are counted apart.
 
     Whether a row is late depends on the row alone, so each batch is summed by
     hour without state or watermark, and no row is dropped whatever the order of
-    the files.  A batch writes its own folder and replaces it when it is run again.
+    the files.  Once a row has landed after an hour's deadline, that hour is final:
+    the batch then adds it to the final hours, where each hour appears once.  A
+    batch writes folders of its own and replaces them when it is run again.
     """
-    silver = spark.readStream.schema(silver_schema).parquet(silver_path)
+    silver = spark.readStream.schema(silver_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
+        silver_path)
     fare = F.col("fare_amount").cast("double")
     hour = F.date_trunc("hour", "pickup_datetime")
-    deadline = F.unix_micros(hour) + F.lit(int((1 + lateness_hours) * 3_600_000_000))
-    on_time = F.unix_micros(F.col("landed_at")) <= deadline
-    rows = silver.where(F.col("pickup_datetime").isNotNull() & ~F.isnan(fare)).select(
-        hour.alias("pickup_hour_start"), fare.alias("fare"), on_time.alias("on_time"))
+    landed = F.unix_micros("landed_at")
+    counts = F.col("pickup_datetime").isNotNull() & ~F.isnan(fare)
+    rows = silver.select(hour.alias("pickup_hour_start"), fare.alias("fare"), landed.alias("landed"),
+                         (landed <= _deadline(hour, lateness_hours)).alias("on_time"), counts.alias("counts"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("pickup_hour_start").agg(
-            F.count_if("on_time").alias("trips"),
-            F.coalesce(F.sum(F.when(F.col("on_time"), F.col("fare"))), F.lit(0.0)).alias("fare_sum"),
-            F.count_if(~F.col("on_time")).alias("late_rows"),
-        ).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        own = f"{output_path}/batch_id={batch_id}"
+        # rows that do not count still show how far the stream has come
+        batch.groupBy(F.when(F.col("counts"), F.col("pickup_hour_start")).alias("pickup_hour_start")).agg(
+            F.count_if(F.col("counts") & F.col("on_time")).alias("trips"),
+            F.coalesce(F.sum(F.when(F.col("counts") & F.col("on_time"), F.col("fare"))), F.lit(0.0)).alias("fare_sum"),
+            F.count_if(F.col("counts") & ~F.col("on_time")).alias("late_rows"),
+            F.max("landed").alias("landed"),
+        ).write.mode("overwrite").parquet(own)
+        stored = [b for b in folder_numbers(spark, output_path, "batch_id") if b <= batch_id]
+        sums = spark.read.option("basePath", output_path).parquet(*[f"{output_path}/batch_id={b}" for b in stored])
+        reached = sums.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("landed"))), F.max("landed")).first()
+        deadline = _deadline(F.col("pickup_hour_start"), lateness_hours)
+        final = sums.where((deadline < F.lit(reached[1])) & (deadline >= F.lit(reached[0] or -2**62)))
+        hourly_totals(final).drop("late_rows").where("trips > 0").write.mode("overwrite").parquet(
+            f"{output_path}/_final/batch_id={batch_id}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_hourly_revenue(spark: SparkSession, output_path: str) -> DataFrame:
-    """Hourly totals over all batches: on-time trips and revenue, and late rows."""
-    return spark.read.parquet(output_path).groupBy("pickup_hour_start").agg(
+def hourly_totals(sums: DataFrame) -> DataFrame:
+    """The sums of several batches, by pickup hour."""
+    return sums.where("pickup_hour_start IS NOT NULL").groupBy("pickup_hour_start").agg(
         F.sum("trips").cast("bigint").alias("trips"), F.sum("fare_sum").alias("fare_sum"),
         F.sum("late_rows").cast("bigint").alias("late_rows"),
     )
+
+
+def read_hourly_revenue(spark: SparkSession, output_path: str) -> DataFrame:
+    """Hourly totals over all batches, open hours included: on-time trips and revenue, and late rows."""
+    return hourly_totals(spark.read.parquet(output_path))
+
+
+def read_final_hours(spark: SparkSession, output_path: str) -> DataFrame:
+    """On-time trips and revenue of the hours that are final, each emitted once."""
+    return spark.read.parquet(f"{output_path}/_final").select("pickup_hour_start", "trips", "fare_sum")
