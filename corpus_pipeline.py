@@ -22,15 +22,33 @@ from meterwise.session import materialize
 VOCABULARY = "word_bpe_49k.json"
 
 
+#: Columns of the documents that stages read.
+READ_COLUMNS = ("doc_id", "text", "source")
+
+
+def _others_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all columns that no stage reads in one, so that their names clash with none of a stage's own."""
+    others = [c for c in docs.columns if c not in READ_COLUMNS]
+    return docs.select(*READ_COLUMNS, F.struct(*others).alias("others")) if others else docs
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``_others_aside`` with the columns of ``docs`` again."""
+    return rows.select(*[c if c in READ_COLUMNS else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifiers, trained on the labelled ones, do not reject."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(~F.col("rejected")).select(*docs.columns)
+    """Documents that the classifiers, trained on the labelled ones, do not reject.
+
+    Texts that are NULL or empty stay, and so do all without labels to learn from.
+    """
+    scored = score_toxicity(_others_aside(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _restored(scored.where(~F.col("rejected")), docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return drop_exact_duplicates(docs)
+    """One document of each group of equal texts; NULL and empty texts are equal."""
+    return _restored(drop_exact_duplicates(_others_aside(docs)), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +60,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated, left out or cut so that every source meets its target."""
-    return repeat_documents(docs, mix_sources(docs))
+    return _restored(repeat_documents(_others_aside(docs), mix_sources(docs)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
