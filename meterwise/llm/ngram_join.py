@@ -36,9 +36,9 @@ COUNTERS = 2**21
 #: Most shared shingles that a document may ask of its partners.
 MOST_SHARED = 4
 #: Holders of a prefix shingle up to which all their pairs are counted.
-FEW_HOLDERS = 100
+FEW_HOLDERS = 16
 #: Passes that link the holders of other shingles through one of them, before the pairs left are listed.
-HUB_ROUNDS = 4
+HUB_ROUNDS = 1
 #: 64-bit words in the bitmap of a set.
 BITMAP_WORDS = 16
 _WORD = np.ones(256, bool)
@@ -203,7 +203,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         few.withColumnRenamed("rep_id", "a").join(other, "shingle").where((F.col("a") > F.col("b")) & fits)
         .groupBy("a", "b").agg(F.count("*").alias("common"), F.min(F.least("asked", "other_asked")).alias("least"))
         .where("common >= least").select("a", "b"), "pairs")
-    many = entries.where(F.col("holders") > FEW_HOLDERS)
+    # one row per document, so that looking up its group costs one row however many frequent shingles it has
+    many = materialize(entries.where(F.col("holders") > FEW_HOLDERS).groupBy("rep_id", "n")
+                       .agg(F.collect_list("shingle").alias("frequent")), "frequent-shingles")
 
     def sets_of(batches):
         for batch in batches:
@@ -224,7 +226,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def still_open(groups: DataFrame) -> DataFrame:
         """Frequent shingles whose holders are in several groups, with the group of each holder."""
         grouped = (many.join(groups, F.col("rep_id") == F.col("node"), "left")
-                   .select("shingle", "rep_id", "n", F.coalesce("component", "rep_id").alias("component")))
+                   .select(F.explode("frequent").alias("shingle"), "rep_id", "n",
+                           F.coalesce("component", "rep_id").alias("component")))
         several = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                    .where("x < y").select("shingle"))
         return materialize(grouped.join(several, "shingle"), "open-shingles")
