@@ -242,10 +242,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                               F.col("n").alias("other_n"), F.col("component").alias("other"))
             other = grouped.groupBy("shingle").agg(F.min(holder).alias("m")).select("shingle", "m.b", "m.other_n", "m.other")
         else:
-            grouped = grouped.join(sets.select("rep_id", "bitmap"), "rep_id")
+            details = many.select("rep_id", "frequent").join(sets.select("rep_id", "bitmap"), "rep_id")
+            grouped = grouped.join(details, "rep_id")
             other = grouped.select("shingle", F.col("rep_id").alias("b"), F.col("n").alias("other_n"),
-                                   F.col("component").alias("other"), F.col("bitmap").alias("other_bitmap"))
-            fits = fits & (F.col("rep_id") > F.col("b")) & _may_be_similar(percent)
+                                   F.col("component").alias("other"), F.col("bitmap").alias("other_bitmap"),
+                                   F.col("frequent").alias("other_frequent"))
+            # a pair is listed once, under the first of the frequent shingles that it shares
+            first = F.array_min(F.array_intersect("frequent", "other_frequent")) == F.col("shingle")
+            fits = fits & (F.col("rep_id") > F.col("b")) & _may_be_similar(percent) & first
         pairs = (grouped.join(other, "shingle").where((F.col("component") != F.col("other")) & fits)
                  .select(F.greatest("rep_id", "b").alias("a"), F.least("rep_id", "b").alias("b")).distinct())
         links = materialize(_verified(pairs, sets, percent), "similar")
