@@ -14,13 +14,15 @@ again after a stop.  Every folder appears in one step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterwise.operators.corrections import CORRECTED_FIELDS, normalize_corrections
-from meterwise.sources.folders import folder_numbers, write_once
+from meterwise.sources.folders import folder_numbers, folders_like, make_folder, write_once
 
 #: Stored batches after which the stream writes a new merged copy of the trips.
 BATCHES_PER_MERGE = 500
@@ -70,6 +72,21 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return batches[-1] + 1 if batches else merged
 
 
+def stream_batch(spark: SparkSession, path: str, stream: str, batch_id: int) -> int:
+    """The number under which the table stores a stream's batch; the same if the batch is run again.
+
+    Streams count their batches from 0, each for itself, and other jobs store
+    batches too, so the number is noted beside the table before the batch is stored.
+    """
+    noted = folder_numbers(spark, f"{path}/_streams/{stream}", f"batch_{batch_id}")
+    if noted:
+        return noted[0]
+    taken = [int(f.rsplit("=", 1)[1]) for f in folders_like(spark, f"{path}/_streams", "*/batch_*=*")]
+    number = max([next_batch(spark, path), *(n + 1 for n in taken)])
+    make_folder(spark, f"{path}/_streams/{stream}/batch_{batch_id}={number}")
+    return number
+
+
 def _current(spark: SparkSession, path: str) -> DataFrame:
     merged, batches = _pending(spark, path)
     trips = spark.read.parquet(f"{path}/merged={merged}")
@@ -88,9 +105,11 @@ def _current(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_stored_corrections(spark: SparkSession, path: str) -> None:
     """Write a new merged copy of the trips, so that readers need not join the batches stored so far."""
-    _, batches = _pending(spark, path)
-    if batches:
-        write_once(_current(spark, path), f"{path}/merged={batches[-1] + 1}")
+    merged, batches = _pending(spark, path)
+    # a batch that was noted but not stored yet keeps its number: later ones are joined again, which changes nothing
+    whole = next(n for n in range(merged, merged + len(batches) + 1) if n not in batches)
+    if whole > merged:
+        write_once(_current(spark, path), f"{path}/merged={whole}")
 
 
 def start_corrections_upsert_stream(
@@ -103,8 +122,10 @@ def start_corrections_upsert_stream(
         source_path
     )
 
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_path).hex
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_corrections(table_path, batch, batch_id)
+        upsert_corrections(table_path, batch, stream_batch(spark, table_path, stream, batch_id))
         if len(_pending(spark, table_path)[1]) >= batches_per_merge:
             merge_stored_corrections(spark, table_path)
 

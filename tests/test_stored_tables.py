@@ -94,3 +94,21 @@ def test_a_month_without_rows_is_emptied(spark, small_dir, workdir):
     rows = spark.createDataFrame(others.collect(), others.schema)
     for _ in range(2):
         assert _same(etl.replace_month_partition(table.limit(0), f"{workdir}/t", 2024, 2), rows)
+
+
+def test_a_stream_after_another_job_keeps_its_first_batch(spark, workdir):
+    """Corrections made up for the test: one batch from a job, then two streams on the same table."""
+    table = f"{workdir}/trips"
+    schema = "correction_id long, trip_id long, op string, fare_amount double, tip_amount double, payment_type long, corrected_at timestamp"
+    trips = spark.sql("SELECT id AS trip_id, 1D AS fare_amount, 0D AS tip_amount, 1L AS payment_type FROM range(4)")
+    feed = lambda n: spark.createDataFrame([(n, n, "U", 10.0 + n, None, None, dt.datetime(2024, 1, 1))], schema)
+    corrections.create_trips_table(trips, table)
+    corrections.upsert_corrections(table, feed(0), corrections.next_batch(spark, table))
+    for stream in (1, 2):
+        feed(stream).write.parquet(f"{workdir}/{stream}")
+        for _ in range(2):
+            corrections.start_corrections_upsert_stream(
+                spark, f"{workdir}/{stream}", feed(0).schema, table, f"{workdir}/c{stream}", batches_per_merge=2).awaitTermination()
+    corrections.upsert_corrections(table, feed(3), corrections.next_batch(spark, table))
+    fares = corrections.read_trips_table(spark, table, ["trip_id", "fare_amount"])
+    assert sorted(map(tuple, fares.collect())) == [(0, 10.0), (1, 11.0), (2, 12.0), (3, 13.0)]
