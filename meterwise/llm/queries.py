@@ -102,3 +102,19 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by the words they have in common."""
     return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Tokens of a text: the longest runs of characters without the Unicode property White_Space.
+TOKEN = r"\P{IsWhite_Space}+"
+
+
+def document_token_budget(spark: SparkSession, folder: str, mixed: DataFrame | None = None) -> DataFrame:
+    """Documents and white-space tokens per source and language, to plan training runs.
+
+    ``mixed`` is the mixed corpus, by default the documents as they are.  A document
+    counts as often as it is there; without text it has no tokens.  NULL is a source
+    and a language of its own.
+    """
+    docs = _table(spark, folder, "documents") if mixed is None else mixed
+    tokens = F.coalesce(F.regexp_count("text", F.lit(TOKEN)), F.lit(0)).cast("long")
+    return docs.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum(tokens).alias("tokens"))
