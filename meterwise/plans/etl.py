@@ -184,6 +184,7 @@ def process_by_landing_day(raw: DataFrame, config: EtlConfig = EXACT_CONFIG) ->
     )
     valid = materialize(valid, "valid-by-landing-day")
     cut = grouped_exact_quantile(valid, "landed_date", "fare_amount", config.fare_quantile)
+    cut = materialize(cut, "landing-day-cutoffs")
     from meterwise.operators.zones import broadcast_if_small
 
     trimmed = valid.join(broadcast_if_small(cut), "landed_date").where(
