@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer document is worked on alone.
 SLICE_BYTES = 2_000_000
+#: Words over this length get a cryptographic hash; different long spans can be built to have equal ``span_hashes``.
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
 
@@ -109,3 +112,13 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """64-bit hashes of byte spans; equal spans have equal hashes wherever they lie."""
     _, inverse = _powers(max(SLICE_BYTES + 1, len(sums)))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hashes of words; with ``lower``, A-Z count as a-z."""
+    hashes = span_hashes(hash_prefix_sums(data, lower), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        word = data[starts[i]:ends[i]].tobytes()
+        digest = hashlib.blake2b(word.lower() if lower else word, digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes

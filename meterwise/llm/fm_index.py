@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.arrow_text import SPACES, hash_prefix_sums, mix, span_hashes, words
+from meterwise.llm.arrow_text import SPACES, mix, word_hashes, words
 from meterwise.llm.shared_windows import WindowKind, removed_mask, remove_repeats, window_starts
 
 WINDOW_WORDS = 13
@@ -121,7 +121,7 @@ def _classes(symbols: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray
 
 def _word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, at = words(data, offsets, _WORD)
-    return span_hashes(hash_prefix_sums(data), starts, ends), at
+    return word_hashes(data, starts, ends), at
 
 
 def _word_grams(symbols: np.ndarray, size: int) -> np.ndarray:

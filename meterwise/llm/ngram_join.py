@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.arrow_text import SPACES, hash_prefix_sums, mix, span_hashes, text_slices, words
+from meterwise.llm.arrow_text import SPACES, mix, text_slices, word_hashes, words
 from meterwise.llm.components import connected_components
 from meterwise.llm.text import in_text_batches
 from meterwise.session import materialize
@@ -49,7 +49,7 @@ def _shingles(texts: pa.Array, size: int):
     """For each slice of rows: (first row, last row + 1, row of each shingle, shingle hashes), repeats included."""
     for first, last, data, offsets in text_slices(texts):
         starts, ends, at = words(data, offsets, _WORD)
-        hashes = span_hashes(hash_prefix_sums(data, lower=True), starts, ends)
+        hashes = word_hashes(data, starts, ends, lower=True)
         n_words = np.diff(at)
         total = np.zeros(len(hashes), np.uint64)
         left = np.repeat(at[1:], n_words) - np.arange(len(hashes))  # words from here to the end of the row

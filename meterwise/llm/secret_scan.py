@@ -21,6 +21,8 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}+", 0, 24),
 )
+#: Matches whose positions are added up at a time.
+BLOCK_MATCHES = 500
 SPAN = "struct<start:int,rule:int,kind:string,end:int>"
 
 
@@ -33,24 +35,44 @@ def _rule_spans(text: Column, order: int, kind: str, pattern: str, group: int, l
     """Spans of one rule in code points, end exclusive.
 
     The pieces between matches and the matches alternate through the text, so
-    their lengths add up to the positions.
+    their lengths add up to the positions.  They are added up in blocks of
+    matches, then over the blocks: adding to an array copies it, which would
+    take too long for one array of all matches of a text.
     """
     zipped = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("counted"),
         F.split(text, pattern, -1).alias("gap"),
     )
-    matches = F.slice(zipped, F.lit(1), F.size(zipped) - 1)
+    lengths = F.transform(zipped, lambda m: F.struct(
+        F.char_length(m["gap"]).alias("gap"), F.char_length(m["found"]).alias("found"),
+        (F.char_length(m["counted"]) >= least).alias("long_enough")))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + F.char_length(match["gap"])
-        end = start + F.char_length(match["found"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("rule"), F.lit(kind).alias("kind"), end.alias("end"))
-        found = F.when(F.char_length(match["counted"]) >= least, F.array_append(state["spans"], span))
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("rule"), F.lit(kind).alias("kind"), end.alias("end"))
+
+    def add_match(state: Column, match: Column) -> Column:
+        start = state["at"] + match["gap"]
+        end = start + match["found"]
+        found = F.when(match["long_enough"], F.array_append(state["spans"], span(start, end)))
         return F.struct(end.alias("at"), found.otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    spans = F.aggregate(matches, start, step, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + state["at"], s["end"] + state["at"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
+    def summed(matches: Column) -> Column:
+        # the last entry is the text after the last match
+        n = F.size(matches) - 1
+        firsts = F.sequence(F.lit(1), n, F.lit(BLOCK_MATCHES))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        blocks = F.transform(firsts, lambda first: F.aggregate(
+            F.slice(matches, first, F.least(F.lit(BLOCK_MATCHES), n - first + 1)), none, add_match))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("spans"))
+        return F.flatten(F.aggregate(blocks, start, add_block, lambda state: state["spans"]))
+
+    # inside transform, the matches are a variable and so are found once
+    spans = F.transform(F.array(lengths), summed)[0]
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 

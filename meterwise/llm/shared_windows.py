@@ -119,8 +119,11 @@ def _ask(kind: WindowKind, groups: int):
     def ask(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, _, data, offsets in text_slices(batch.column("text")):
+            for first, last, data, offsets in text_slices(batch.column("text")):
                 row, _, _, anchor = _anchor_runs(*kind.symbols(data, offsets), kind)
+                # rows repeated with one id are one document, and prove nothing shared
+                _, first_row, document = np.unique(ids[first:last], return_index=True, return_inverse=True)
+                row = first_row[document][row]
                 order = np.argsort(anchor, kind="stable")
                 row, anchor = row[order], anchor[order]
                 same = np.zeros(len(row), bool)
