@@ -73,13 +73,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one row left of each group of equal texts; columns are unchanged."""
+    """The documents with one row left of each group of equal texts; columns are unchanged, whatever their names."""
     kept = (exact_duplicates(docs, id_col, text_col).where("kept")
-            .select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")))
-    with_digest = docs.withColumn("_sha", F.sha2(without_whitespace(F.col(text_col)), 256))
+            .select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha")))
+    rows = docs.select(F.col(id_col).alias("id"), F.sha2(without_whitespace(F.col(text_col)), 256).alias("sha"),
+                       F.struct("*").alias("row"))
     return (
-        with_digest.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id"))
-                         & (F.col("_sha") == F.col("_kept_sha")), "left_semi")
-        .dropDuplicates([id_col, "_sha"])
-        .drop("_sha")
+        rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha")), "left_semi")
+        .dropDuplicates(["id", "sha"])
+        .select("row.*")
     )

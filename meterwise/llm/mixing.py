@@ -106,9 +106,12 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", te
 
     A document that the mix takes in part is cut to its first words, joined by
     one space.  Documents of which nothing is taken are left out, except those
-    without words: they have no size to balance and stay once.
+    without words: they have no size to balance and stay once.  Columns may have
+    any names.
     """
-    shares = mix.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).dropDuplicates(["_id"])
+    shares = mix.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"),
+                        F.col("taken").alias("_taken")).dropDuplicates(["_id"])
+    text = F.col("_row")[text_col]
     whole = F.when(F.col("_size") == 0, 1).otherwise(F.floor(F.try_divide("_taken", "_size")))
     rest = F.when(F.col("_size") == 0, 0).otherwise(F.col("_taken") % F.greatest("_size", F.lit(1)))
     copies = F.concat(
@@ -116,10 +119,10 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", te
         F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array().cast("array<int>")),
     )
     first_words = F.array_join(
-        F.slice(F.regexp_extract_all(whole_text(F.col(text_col)), F.lit(WORD), F.lit(0)), F.lit(1), F.col("_cut")), " ")
+        F.slice(F.regexp_extract_all(whole_text(text), F.lit(WORD), F.lit(0)), F.lit(1), F.col("_cut")), " ")
     return (
-        docs.join(shares, F.col(id_col).eqNullSafe(F.col("_id")))
+        docs.select(F.struct("*").alias("_row")).join(shares, F.col("_row")[id_col].eqNullSafe(F.col("_id")))
         .withColumn("_cut", F.explode(copies))
-        .withColumn(text_col, F.when(F.col("_cut") > 0, first_words).otherwise(F.col(text_col)))
-        .select(*docs.columns)
+        .select(*[F.when(F.col("_cut") > 0, first_words).otherwise(text).alias(c) if c == text_col
+                  else F.col("_row")[c].alias(c) for c in docs.columns])
     )

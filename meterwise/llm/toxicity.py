@@ -165,9 +165,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``rejected`` holds when the last category's probability reaches
     ``threshold``.  NULL and empty texts are never rejected.  Repeated rows each
     get the same result.  Labels may be missing for any document, or for all:
-    then nothing is rejected.  Texts are scored whole.
+    then nothing is rejected.  Texts are scored whole.  Columns of the documents
+    that have the name of a result are kept with ``input_`` before it.
     """
-    docs = in_text_batches(docs)
+    docs = in_text_batches(docs).withColumnsRenamed(
+        {name: f"input_{name}" for name in ("category_probabilities", "rejected")})
     chain = fit_chain(docs, labels, categories, id_col, text_col, max_rows)
     scored = docs.withColumn("category_probabilities", category_probabilities(F.col(text_col), chain))
     words_in = F.coalesce(F.length(F.trim(F.col(text_col))), F.lit(0)) > 0
