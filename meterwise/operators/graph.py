@@ -9,10 +9,12 @@ plan one iteration deep and lets a lost executor cost a re-read.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.session import materialize
+from meterwise.session import materialize, remove_scratch, scratch_location
 
 
 def flow_edges(valid: DataFrame) -> DataFrame:
@@ -31,7 +33,9 @@ def pagerank(
 
     Each iteration is one job that writes the new ranks; ``tol`` bounds the
     L1 change of the rank vector in one iteration, checked every
-    ``check_every`` iterations.
+    ``check_every`` iterations.  Ranks that still change by more after
+    ``max_iter`` iterations are returned with a warning.  Earlier ranks are
+    deleted as soon as newer ones are written.
     """
     edges = materialize(edges, "pagerank-edges-raw")
     nodes = materialize(
@@ -61,12 +65,16 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
                                              + dangling.scalar() / F.lit(float(n)))).alias("rank"),
         ), "pagerank-ranks")
+        converged = False
         if i % check_every == 0:
             delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]
-            if delta is not None and delta < tol:
-                ranks = new
-                break
+            converged = delta is not None and delta < tol
+        remove_scratch(ranks.sparkSession, scratch_location(ranks))
         ranks = new
+        if converged:
+            break
+    else:
+        warnings.warn(f"PageRank has not converged after {max_iter} iterations", stacklevel=2)
     return ranks.select(F.col("node").alias("zone_id"), "rank")

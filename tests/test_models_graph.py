@@ -1,6 +1,7 @@
 """k-means, PageRank and the regressions checked against their definitions."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meterwise.operators import graph, learning
@@ -22,6 +23,13 @@ def test_kmeans_converged(spark, small_dir):
     assert sum(r["points"] for r in got) == len(xy)
 
 
+def test_pagerank_warns_when_stopped_early(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0), (3, 2, 1.0)], "src int, dst int, w double")
+    with pytest.warns(UserWarning, match="not converged"):
+        ranks = graph.pagerank(edges, max_iter=2).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+
+
 def test_pagerank_matches_power_iteration(spark):
     # a small graph with a dangling node (4) and a self-loop (1 -> 1)
     edges = spark.createDataFrame(
