@@ -265,13 +265,6 @@ def _find_repeats(kind: WindowKind):
             code, texts = coded.indices.to_numpy(), coded.dictionary
             least = np.full(len(texts), np.iinfo(np.int64).max)
             np.minimum.at(least, code, own)
-            # a later holder of a whole piece loses all of it
-            later = own > least[code]
-            home.append(homes[later])
-            ids.append(own[later])
-            starts.append(start[later])
-            ends.append(start[later] + size[later] // np.dtype(kind.dtype).itemsize)
-            # the first holder loses the windows that an earlier document has in another piece
             _, at, flat = texts.buffers()
             at = np.frombuffer(at, np.int64)[texts.offset:texts.offset + len(texts) + 1] // np.dtype(kind.dtype).itemsize
             symbols = np.frombuffer(flat, np.uint8)[:at[-1] * np.dtype(kind.dtype).itemsize].view(kind.dtype)
@@ -280,13 +273,21 @@ def _find_repeats(kind: WindowKind):
             holder = np.searchsorted(at, place, "right") - 1
             first_doc = np.full(classes.max(initial=-1) + 1, np.iinfo(np.int64).max)
             np.minimum.at(first_doc, classes[place], least[holder])
-            gone = first_doc[classes[place]] < least[holder]
+            first = first_doc[classes[place]]
+            # who comes after the first documents of all windows of a piece loses the whole of it
+            later = own > np.maximum.reduceat(first, np.searchsorted(place, at[:-1]))[code]
+            home.append(homes[later])
+            ids.append(own[later])
+            starts.append(start[later])
+            ends.append(start[later] + size[later] // np.dtype(kind.dtype).itemsize)
+            # others lose the windows that an earlier document has in another piece
+            gone = first < least[holder]
             place, holder = place[gone], holder[gone]
             run = np.append(True, (np.diff(place) != 1) | (np.diff(holder) != 0)) if len(place) else np.zeros(0, bool)
             run_start = place[run]
             run_end = place[np.append(run[1:], True)] + kind.window if len(place) else run_start
             run_piece = holder[run]
-            # every occurrence of the piece in its first document
+            # every occurrence of the piece in its first document, which alone can keep a part
             first_holders = np.flatnonzero(~later)
             order = first_holders[np.argsort(code[first_holders], kind="stable")]
             low = np.searchsorted(code[order], run_piece)

@@ -3,7 +3,8 @@
 Suffixes are classed by whether the next one is larger or smaller.  The
 leftmost smaller ones are sorted first, by recursion on the string of their
 names, and induce the order of all others in two linear passes.  The passes work
-bucket by bucket, so each step handles many suffixes at once.
+bucket by bucket, so each step handles many suffixes at once.  Strings of names
+have too many buckets for that; there the order is induced by a sort.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ WINDOW_BYTES = 50
 ANCHOR_BYTES = 24
 #: A byte that UTF-8 text never holds; it ends each piece.
 _END = 255
+#: Symbols up to which suffixes are induced bucket by bucket; both ways give the same order.
+FEW_SYMBOLS = 256
 
 
 class _Buckets:
@@ -43,25 +46,30 @@ class _Buckets:
         return self.held[self.start[symbol]:self.end[symbol]]
 
 
-def _with_own(current: np.ndarray, text: np.ndarray, symbol: int) -> np.ndarray:
-    """A bucket's suffixes: those induced from other buckets, then those that they induce in it, run by run."""
-    out = [current]
-    while len(current):
-        before = current[current > 0] - 1
-        current = before[text[before] == symbol]
-        out.append(current)
-    return np.concatenate(out)
+def _with_own(current: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """``current``, then the suffixes one place before them with the same first symbol, and so on.
+
+    ``run`` tells for each place how many equal symbols stand right before it.
+    """
+    more = run[current]
+    if not more.any():
+        return current
+    ends = np.cumsum(more + 1)
+    step = np.arange(ends[-1]) - np.repeat(ends - more - 1, more + 1)
+    return (np.repeat(current, more + 1) - step)[np.argsort(step, kind="stable")]
 
 
-def _induce(text: np.ndarray, n_symbols: int, leftmost: np.ndarray) -> np.ndarray:
+def _induce(text: np.ndarray, n_symbols: int, ordered: np.ndarray) -> np.ndarray:
     """All suffixes in order, from the leftmost smaller ones in theirs.  The last symbol is 0 and unique."""
     sizes = np.bincount(text, minlength=n_symbols)
-    seeds = _Buckets(np.bincount(text[leftmost], minlength=n_symbols))
-    seeds.add(leftmost, text[leftmost])
+    seeds = _Buckets(np.bincount(text[ordered], minlength=n_symbols))
+    seeds.add(ordered, text[ordered])
     larger, smaller = _Buckets(sizes), _Buckets(sizes)
+    places = np.arange(len(text))
+    run = places - np.maximum.accumulate(np.where(np.append(True, text[1:] != text[:-1]), places, 0))
     ordered_larger = []
     for symbol in range(n_symbols):
-        own = _with_own(larger[symbol], text, symbol)
+        own = _with_own(larger[symbol], run)
         ordered_larger.append(own)
         before = np.concatenate([own, seeds[symbol]]) - 1
         symbols = text[before]
@@ -70,7 +78,7 @@ def _induce(text: np.ndarray, n_symbols: int, leftmost: np.ndarray) -> np.ndarra
             larger.add(before[use], symbols[use])
     out = []
     for symbol in range(n_symbols - 1, -1, -1):
-        own = _with_own(smaller[symbol], text, symbol) if symbol else np.array([len(text) - 1], np.int32)
+        own = _with_own(smaller[symbol], run) if symbol else np.array([len(text) - 1], np.int32)
         out += [own, ordered_larger[symbol][::-1]]
         before = np.concatenate(out[-2:]) - 1
         symbols = text[before]
@@ -90,21 +98,56 @@ def _leftmost_smaller(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
 
 
-def _names(text: np.ndarray, ordered: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Ranks of the substrings between leftmost smaller places, equal for equal ones; ``ordered`` sorts them."""
-    length = np.zeros(len(text) + 1, np.int64)
-    length[leftmost[:-1]] = np.diff(leftmost) + 1
-    length[leftmost[-1]] = 1
-    a, b = ordered[:-1], ordered[1:]
-    differ = length[a] != length[b]
-    same, k = np.flatnonzero(~differ), 0
-    while len(same):
-        unequal = text[a[same] + k] != text[b[same] + k]
-        differ[same[unequal]] = True
-        k += 1
-        same = same[~unequal]
-        same = same[length[a[same]] > k]
-    return np.append(0, np.cumsum(differ))
+def _names(text: np.ndarray, n_symbols: int, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Ranks of substrings that end at a leftmost smaller place, equal for equal ones.
+
+    As many symbols as fit into 64 bits are compared at once.  Where one substring
+    begins another, the shorter is the larger, so ones follow its last symbol.
+    """
+    bits = max(1, (n_symbols - 1).bit_length())
+    width = 64 // bits
+    packed, held = text.astype(np.uint64), 1
+    while held < width:
+        step = min(held, width - held)
+        following = packed[step:] & np.uint64((1 << bits * step) - 1)
+        packed <<= np.uint64(bits * step)
+        packed[:-step] |= following
+        held += step
+    ones = np.array([(1 << bits * (width - k)) - 1 for k in range(width + 1)], np.uint64)
+    names = np.zeros(len(start), np.int64)
+    tied, done = np.arange(len(start)), 0
+    while len(tied):
+        left = np.clip(length[tied] - done, 0, width)
+        key = packed[np.minimum(start[tied] + done, len(text) - 1)] | ones[left]
+        order = np.lexsort((key, names[tied])) if done else np.argsort(key)
+        tied, key, left = tied[order], key[order], left[order]
+        group = names[tied]
+        new_group = np.append(True, group[1:] != group[:-1])
+        new = new_group.copy()
+        new[1:] |= key[1:] != key[:-1]
+        # a name is the number of smaller substrings
+        place = np.arange(len(tied))
+        first = np.maximum.accumulate(np.where(new, place, 0))
+        names[tied] = group + first - np.maximum.accumulate(np.where(new_group, place, 0))
+        single = new & np.append(new[1:], True)
+        tied = tied[~single & (left == width)]
+        done += width
+    used = np.zeros(len(start), bool)
+    used[names] = True
+    return (np.cumsum(used) - 1)[names]
+
+
+def _sort_by_next(text: np.ndarray, n_symbols: int, leftmost: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """All suffixes in order: by their symbols up to the next leftmost smaller place, then by that one's rank.
+
+    For strings of names, which have too many symbols to go through bucket by bucket.
+    """
+    places = np.arange(len(text))
+    following = np.minimum(np.searchsorted(leftmost, places, "right"), len(leftmost) - 1)
+    rank = np.empty(len(text), np.int64)
+    rank[ordered] = np.arange(len(ordered))
+    names = _names(text, n_symbols, places, leftmost[following] - places + 1)
+    return np.argsort(names * len(ordered) + rank[leftmost[following]])
 
 
 def suffix_array(text: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -112,22 +155,13 @@ def suffix_array(text: np.ndarray, n_symbols: int) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int64)
     leftmost = _leftmost_smaller(text)
-    is_leftmost = np.zeros(len(text), bool)
-    is_leftmost[leftmost] = True
-    ordered = _induce(text, n_symbols, leftmost)
-    ordered = ordered[is_leftmost[ordered]]
-    names = _names(text, ordered, leftmost)
-    if names[-1] + 1 < len(ordered):
-        named = np.zeros(len(text), np.int64)
-        named[ordered] = names
-        # two digits a name keep the buckets few; suffixes that begin with a first digit keep their order
-        digits = int(np.ceil(np.sqrt(names[-1] + 1)))
-        pairs = np.empty(2 * len(leftmost) - 1, np.int64)
-        pairs[::2], pairs[1::2] = named[leftmost] // digits + 1, named[leftmost[:-1]] % digits + 1
-        pairs[-1] = 0
-        deeper = suffix_array(pairs.astype(np.uint16 if digits < 2**16 - 2 else np.int64), digits + 2)
-        ordered = leftmost[deeper[deeper % 2 == 0] // 2]
-    return _induce(text, n_symbols, ordered)
+    names = _names(text, n_symbols, leftmost, np.append(np.diff(leftmost) + 1, 1))
+    n_names = int(names.max()) + 1
+    # the string of names is at most half as long
+    order = np.argsort(names) if n_names == len(names) else suffix_array(names, n_names)
+    if n_symbols <= FEW_SYMBOLS:
+        return _induce(text, n_symbols, leftmost[order])
+    return _sort_by_next(text, n_symbols, leftmost, leftmost[order])
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
