@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.operators.zones import broadcast_if_small
+from meterwise.session import materialize
 
 # Rate code of the flat airport fare and its amount.
 FLAT_RATE_CODE = 2
@@ -59,10 +59,13 @@ def fare_rate_by_ratecode(valid: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def fare_anomalies(valid: DataFrame, fence: float = 3.0, accuracy: int = 1000) -> DataFrame:
-    """Valid trips with an implausible fare, with the rates and the reason."""
-    rows = _rated_trips(valid)
+    """Valid trips with an implausible fare, with the rates and the reason.
+
+    The rated trips are written once, for the fences and for the comparison with them.
+    """
+    rows = materialize(_rated_trips(valid), "rated-trips")
     q = [0.25, 0.75]
-    fences = rows.groupBy("RatecodeID").agg(
+    fences = materialize(rows.groupBy("RatecodeID").agg(
         F.percentile_approx("fare_per_mile", q, accuracy).alias("pm"),
         F.percentile_approx("fare_per_minute", q, accuracy).alias("pt"),
     ).select(
@@ -71,8 +74,8 @@ def fare_anomalies(valid: DataFrame, fence: float = 3.0, accuracy: int = 1000) -
         (F.col("pm")[1] + fence * (F.col("pm")[1] - F.col("pm")[0])).alias("pm_hi"),
         (F.col("pt")[0] - fence * (F.col("pt")[1] - F.col("pt")[0])).alias("pt_lo"),
         (F.col("pt")[1] + fence * (F.col("pt")[1] - F.col("pt")[0])).alias("pt_hi"),
-    )
-    joined = rows.join(broadcast_if_small(fences), F.col("RatecodeID").eqNullSafe(F.col("_code")), "left")
+    ), "fare-fences")
+    joined = rows.join(fences, F.col("RatecodeID").eqNullSafe(F.col("_code")), "left")
     off_mile = (F.col("fare_per_mile") < F.col("pm_lo")) | (F.col("fare_per_mile") > F.col("pm_hi"))
     off_minute = (F.col("fare_per_minute") < F.col("pt_lo")) | (F.col("fare_per_minute") > F.col("pt_hi"))
     reason = (

@@ -20,7 +20,9 @@ from meterwise.operators import (
 from meterwise.operators.anomalies import fare_anomalies
 from meterwise.operators.outliers import approx_quantile, exact_quantile, filter_fare_outliers
 from meterwise.plans import etl
-from meterwise.plans.processing import ProcessedTrips, run_transform, trip_features as _features
+from meterwise.plans.processing import (
+    ProcessedTrips, process_and_quarantine, run_transform, trip_features as _features,
+)
 from meterwise.schema import CAST_COLUMNS, RAW_COLUMNS
 from meterwise.session import pin_utc, scratch_path
 from meterwise.sources import catalog, landed_csv
@@ -75,11 +77,14 @@ def _side_table(df: DataFrame, name: str, path: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def quarantine_invalid_trips(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Deduplicated, cast rows failing validity, with the first rule broken, stored as a table for inspection."""
-    raw = raw_trips(spark, tables_dir)
-    cast = cleaning.cast_trip_records(cleaning.dedup_rows(raw))
-    _, invalid = cleaning.split_valid_invalid(cast)
+def quarantine_invalid_trips(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None,
+                             processed_path: str | None = None) -> DataFrame:
+    """Deduplicated, cast rows failing validity, with the first rule broken, stored as a table for inspection.
+
+    The valid rows go on through the transform; its result is stored at ``processed_path``.
+    """
+    processed, invalid = process_and_quarantine(raw_trips(spark, tables_dir), EXACT_CONFIG)
+    _side_table(processed.table, "processed-trips", processed_path)
     return _side_table(invalid.select("trip_id", "landed_at", "reason"), "quarantined-trips", quarantine_path)
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from meterwise.config import DEFAULT_CONFIG, EtlConfig
 from meterwise.functions.features import feature_columns
-from meterwise.operators.cleaning import cleaned_trips, select_cast_columns
+from meterwise.operators.cleaning import (
+    cast_trip_records, cleaned_trips, dedup_rows, require_columns, select_cast_columns, split_valid_invalid,
+)
 from meterwise.operators.cumulative import cumulative_fare
 from meterwise.operators.outliers import fare_quantile, filter_fare_outliers, quantile_stats
 from meterwise.schema import FEATURE_COLUMNS, OUTPUT_COLUMNS
@@ -75,6 +77,20 @@ def run_transform(
     return ProcessedTrips(valid=valid, cutoff=cutoff, trimmed=trimmed)
 
 
+def process_and_quarantine(raw: DataFrame, config: EtlConfig = DEFAULT_CONFIG) -> tuple[ProcessedTrips, DataFrame]:
+    """Run the transform on the valid trips; also return the others, each with the first rule that it breaks.
+
+    The deduplicated, cast rows are written once and feed both.
+    """
+    require_columns(raw)
+    cast = materialize(cast_trip_records(dedup_rows(raw)), "cast-trips")
+    valid, invalid = split_valid_invalid(cast, config)
+    valid = select_cast_columns(valid)
+    cutoff = fare_quantile(valid, "fare_amount", config.fare_quantile, config.relative_error, materialize_values=False)
+    trimmed = add_features(filter_fare_outliers(valid, cutoff), config)
+    return ProcessedTrips(valid=valid, cutoff=cutoff, trimmed=trimmed), invalid
+
+
 def process_trips(raw: DataFrame, config: EtlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw trips to the published 16-column table (the cutoff is taken once, eagerly)."""
     return run_transform(raw, config).table

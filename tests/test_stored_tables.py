@@ -71,6 +71,15 @@ def test_side_tables_are_stored_and_stay_the_same_on_a_second_run(spark, medium_
     assert _same(corrections.read_trips_table(spark, f"{workdir}/trips", list(RAW_COLUMNS)), rows)
 
 
+def test_valid_trips_go_on_when_others_are_quarantined(spark, small_dir, workdir):
+    quarantined = jobs.quarantine_invalid_trips(spark, small_dir, f"{workdir}/invalid", f"{workdir}/processed")
+    assert quarantined.count() + jobs.filter_valid_trips(spark, small_dir).count() == (
+        jobs.dedup_trip_records(spark, small_dir).count())
+    processed = spark.read.parquet(f"{workdir}/processed").drop("cumulative_fare")
+    assert not processed.isEmpty()
+    assert _same(processed, jobs.process_trips_exact(spark, small_dir).drop("cumulative_fare"))
+
+
 def test_landing_one_file_keeps_the_others(spark, workdir):
     def land(name, *lines):
         rows = [(name, i + 1, line, None) for i, line in enumerate(lines)]
