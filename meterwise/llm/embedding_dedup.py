@@ -2,8 +2,11 @@
 
 Vectors are assigned to the cell of their nearest centroid.  A vector that lies
 close enough to the border of another cell to have a near-duplicate beyond it is
-also sent there as a guest, so every pair of near-duplicates meets.  Cells are
-cut into blocks, and a task multiplies one pair of blocks.
+also compared there as a guest, so every pair of near-duplicates meets.
+
+Whole cells are put together into packs, and a task compares two packs.  A vector
+is copied once for each pack that it may have a near-duplicate in, however many
+cells it visits there.  There are few packs, so copies stay few.
 
 Cells save work only where the vectors form groups.  Vectors spread evenly over
 many dimensions all lie near every border, and then all pairs are compared.
@@ -28,6 +31,9 @@ MAX_CELLS = 4_096
 ROUNDS = 3
 #: Vectors of one side of a product.
 BLOCK_ROWS = 2_048
+#: Bytes of the vectors in a pack, and fewest packs aimed at, so that there are enough tasks.
+PACK_BYTES = 2**25
+LEAST_PACKS = 8
 #: Vectors assigned to cells at once, and copies sent on at once.
 SLICE_ROWS = 1_024
 SENT_ROWS = 16_384
@@ -70,7 +76,9 @@ def _centroids(vectors: DataFrame, cells: int, rounds: int) -> np.ndarray:
 
 
 def _cells(centroids: np.ndarray, similarity: float):
-    """A function from vectors to (row, cell, home) for their home and the cells they visit.
+    """A function from vectors to (row, cell, home) for their home and the lower-numbered cells they visit.
+
+    With ``both`` it gives the higher-numbered ones, too.
 
     Vectors at home on the two sides of a border and linked are at most ``reach``
     apart, so neither lies further than that from the border.
@@ -78,12 +86,13 @@ def _cells(centroids: np.ndarray, similarity: float):
     reach = math.sqrt(max(0.0, 2 - 2 * similarity))
     apart = np.sqrt(np.maximum(0, 2 - 2 * centroids @ centroids.T)) * reach + 1e-9
 
-    def assign(rows: np.ndarray):
+    def assign(rows: np.ndarray, both: bool = False):
         near = rows @ centroids.T
         home = np.argmax(near, axis=1)
         best = near[np.arange(len(rows)), home]
-        # guests go to lower-numbered cells only, so no pair meets twice
-        visits = (best[:, None] - near <= apart[home]) & (np.arange(len(centroids)) < home[:, None])
+        # guests are compared in lower-numbered cells only, so no pair meets twice
+        other = np.arange(len(centroids)) - home[:, None]
+        visits = (best[:, None] - near <= apart[home]) & ((other != 0) if both else (other < 0))
         row, cell = np.nonzero(visits)
         return (np.concatenate([np.arange(len(rows)), row]), np.concatenate([home, cell]),
                 np.concatenate([np.ones(len(rows), bool), np.zeros(len(row), bool)]))
@@ -97,72 +106,113 @@ def _slices(batches):
             yield batch.slice(start, SLICE_ROWS)
 
 
-def _block_pairs(units: DataFrame, assign, cells: int) -> DataFrame:
-    """Copies of the vectors for each pair of blocks (cell, low, high) that they take part in.
+def _packs(held: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """First pack of each cell and how many it fills, for cells that hold so many vectors.
 
-    A cell's own blocks come first and meet each other and the guests' blocks;
-    guests do not meet each other there.
+    Cells keep their order.  One with more than ``most`` vectors has packs of its own.
     """
+    first, filled = np.zeros(len(held), np.int64), np.maximum(1, -(-held // most))
+    pack = rows = 0
+    for cell, n in enumerate(held.tolist()):
+        if rows and rows + n > most:
+            pack, rows = pack + 1, 0
+        first[cell] = pack
+        rows += n
+        if n > most:
+            pack, rows = pack + int(filled[cell]), 0
+    return first, filled
+
+
+def _pack_pairs(units: DataFrame, assign, cells: int, most: int) -> DataFrame:
+    """Copies of the vectors for each pair of packs (low, high) that they may have a near-duplicate in."""
     def count(batches):
-        held = np.zeros((2, cells), np.int64)
+        held = np.zeros(cells, np.int64)
         for part in _slices(batches):
             _, cell, home = assign(_matrix(part.column("unit")))
-            held += [np.bincount(cell[home], minlength=cells), np.bincount(cell[~home], minlength=cells)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int64()), *map(pa.array, held)],
-                                         ["cell", "own", "guests"])
+            held += np.bincount(cell[home], minlength=cells)
+        yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int64()), pa.array(held)], ["cell", "held"])
 
-    held = (units.select("unit").mapInArrow(count, "cell bigint, own bigint, guests bigint")
-            .groupBy("cell").agg(F.sum("own").alias("own"), F.sum("guests").alias("guests")).orderBy("cell").toArrow())
-    own_blocks, guest_blocks = (held.column(x).to_numpy() // BLOCK_ROWS + 1 for x in ("own", "guests"))
+    held = (units.select("unit").mapInArrow(count, "cell bigint, held bigint")
+            .groupBy("cell").agg(F.sum("held").alias("held")).orderBy("cell").toArrow())
+    first, filled = _packs(held.column("held").to_numpy(), most)
+    packs = np.arange((first + filled).max())
+    fills = (first[:, None] <= packs) & (packs < (first + filled)[:, None])
 
     def send(batches):
         for part in _slices(batches):
-            row, cell, home = assign(_matrix(part.column("unit")))
-            deal, own, guests = part.column("deal").to_numpy()[row], own_blocks[cell], guest_blocks[cell]
-            block = np.where(home, deal % own, own + deal % guests)
-            met = np.where(home, own + guests, own)
-            ends = np.cumsum(met)
-            for start in range(0, ends[-1], SENT_ROWS):
-                copy = np.arange(start, min(start + SENT_ROWS, ends[-1]))
-                at = np.searchsorted(ends, copy, side="right")
-                other, mine = copy - (ends - met)[at], block[at]
-                taken = part.select(["rep_id", "copies", "unit"]).take(pa.array(row[at]))
+            row, cell, home = assign(_matrix(part.column("unit")), both=True)
+            own = cell[home]  # the homes come first, one for each row
+            pack = first[own] + part.column("deal").to_numpy() % filled[own]
+            visits = np.zeros((part.num_rows, cells), np.float32)
+            visits[row, cell] = 1
+            at, other = np.nonzero(visits @ fills.astype(np.float32))
+            for start in range(0, len(at), SENT_ROWS):
+                mine, met = pack[at[start:start + SENT_ROWS]], other[start:start + SENT_ROWS]
+                taken = part.select(["rep_id", "copies", "unit"]).take(pa.array(at[start:start + SENT_ROWS]))
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, *map(pa.array, (cell[at], np.minimum(mine, other), np.maximum(mine, other), mine))],
-                    ["rep_id", "copies", "unit", "cell", "low", "high", "block"])
+                    [*taken.columns, *map(pa.array, (np.minimum(mine, met), np.maximum(mine, met), mine))],
+                    ["rep_id", "copies", "unit", "low", "high", "pack"])
 
     return units.select("rep_id", "copies", "unit", F.xxhash64("rep_id").alias("deal")).mapInArrow(
-        send, "rep_id bigint, copies bigint, unit array<double>, cell bigint, low bigint, high bigint, block bigint")
+        send, "rep_id bigint, copies bigint, unit array<double>, low bigint, high bigint, pack bigint")
 
 
-def _link_block(key, table: pa.Table, similarity: float) -> pa.Table:
-    """Links of one pair of blocks: per vector the number found and the smallest vector linked."""
-    *_, low, high = (x.as_py() for x in key)
-    ids, copies = table.column("rep_id").to_numpy(), table.column("copies").to_numpy()
-    block = table.column("block").to_numpy()
-    rows = _matrix(table.column("unit").combine_chunks())
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    linked = rows[left] @ rows[right].T >= similarity
-    if low == high:
-        np.fill_diagonal(linked, False)
-    a, b = np.nonzero(linked)
-    n_links, least = np.zeros(len(ids), np.int64), ids.copy()
-    np.add.at(n_links, left[a], copies[right[b]])
-    np.minimum.at(least, left[a], ids[right[b]])
-    if low != high:
-        np.add.at(n_links, right[b], copies[left[a]])
-        np.minimum.at(least, right[b], ids[left[a]])
+def _links(ids: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per vector of the linked pairs (a, b): its id, the number linked and the smallest id it reaches."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = at[:len(a)], at[len(a):]
+    n_links = (np.bincount(left, copies[b], len(nodes)) + np.bincount(right, copies[a], len(nodes))).astype(np.int64)
     # a vector's smallest neighbour alone can leave a group in parts; the rest are joined below
-    root = least.copy()
+    root = ids[nodes]
     while True:
         lower = root.copy()
-        np.minimum.at(lower, left[a], root[right[b]])
-        np.minimum.at(lower, right[b], root[left[a]])
+        np.minimum.at(lower, left, root[right])
+        np.minimum.at(lower, right, root[left])
         if (lower == root).all():
-            break
+            return ids[nodes], n_links, root
         root = lower
-    found = n_links > 0
-    return pa.table({"rep_id": ids[found], "n_links": n_links[found], "low": root[found]})
+
+
+def _link_packs(key, table: pa.Table, similarity: float, assigned: dict) -> pa.Table:
+    """Links between two packs, or within one: per vector the number found and the smallest vector reached."""
+    dimension, low, high = (x.as_py() for x in key)
+    assign = assigned.get(dimension) or _cells(np.zeros((1, dimension)), similarity)
+    ids, copies = table.column("rep_id").to_numpy(), table.column("copies").to_numpy()
+    pack, rows = table.column("pack").to_numpy(), _matrix(table.column("unit").combine_chunks())
+    hosts, others = np.flatnonzero(pack == low), np.flatnonzero(pack == high)
+
+    def slices(some: np.ndarray, size: int):
+        return [some[start:start + size] for start in range(0, len(some), size)]
+
+    home = np.zeros(len(ids), np.int64)
+    for some in slices(np.arange(len(ids)), SLICE_ROWS):
+        _, cell, at_home = assign(rows[some])
+        home[some] = cell[at_home]
+    # packs hold cells in order, so those of the lower pack are the hosts
+    hosting = np.unique(home[hosts])
+    present = np.zeros((len(others), len(hosting)), bool)
+    for start in range(0, len(others) if len(hosting) else 0, SLICE_ROWS):
+        row, cell, _ = assign(rows[others[start:start + SLICE_ROWS]])
+        at = np.minimum(np.searchsorted(hosting, cell), len(hosting) - 1)
+        here = hosting[at] == cell
+        present[start + row[here], at[here]] = True
+
+    # single precision leaves out what is surely not linked; double precision decides
+    rough, least = rows.astype(np.float32), similarity - 1e-6 - 2e-7 * dimension
+    found = [(ids[:0], copies[:0], ids[:0])]
+    for i, cell in enumerate(hosting):
+        met = slices(others[present[:, i]], BLOCK_ROWS)
+        for left in slices(hosts[home[hosts] == cell], BLOCK_ROWS):
+            for right in met:
+                if not (rough[left] @ rough[right].T >= least).any():
+                    continue
+                a, b = np.nonzero(rows[left] @ rows[right].T >= similarity)
+                a, b = left[a], right[b]
+                # two vectors of one cell and pack meet twice, and each meets itself
+                once = (a < b) | (home[a] != home[b]) | (pack[a] != pack[b])
+                if once.any():
+                    found.append(_links(ids, copies, a[once], b[once]))
+    return pa.table(dict(zip(("rep_id", "n_links", "low"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -192,15 +242,17 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
              .where(F.col("count") > min(BLOCK_ROWS, 2 * cell_rows - 1)).orderBy("n").collect())
     first = F.lit(0).cast("long")
     pairs = distinct.where(~length.isin([n for n, _ in large])).select(
-        "rep_id", "copies", "unit", first.alias("cell"), first.alias("low"), first.alias("high"), first.alias("block"))
+        "rep_id", "copies", "unit", first.alias("low"), first.alias("high"), first.alias("pack"))
+    assigned = {}
     for dimension, n in large:
         units = distinct.where(length == dimension)
         cells = int(min(MAX_CELLS, max(1, n // cell_rows)))
-        assign = _cells(_centroids(units, cells, ROUNDS), similarity)
-        pairs = pairs.unionByName(_block_pairs(units, assign, cells))
+        assigned[dimension] = _cells(_centroids(units, cells, ROUNDS), similarity)
+        most = max(1, min(PACK_BYTES // (8 * dimension), -(-n // LEAST_PACKS)))
+        pairs = pairs.unionByName(_pack_pairs(units, assigned[dimension], cells, most))
     found = materialize(
-        pairs.withColumn("length", length).groupBy("length", "cell", "low", "high")
-        .applyInArrow(lambda key, table: _link_block(key, table, similarity),
+        pairs.withColumn("length", length).groupBy("length", "low", "high")
+        .applyInArrow(lambda key, table: _link_packs(key, table, similarity, assigned),
                       "rep_id bigint, n_links bigint, low bigint"), "vector-links")
     groups = connected_components(found.select(F.col("rep_id").alias("a"), F.col("low").alias("b")))
     counts = found.groupBy("rep_id").agg(F.sum("n_links").alias("n_links"))
