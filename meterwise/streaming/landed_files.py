@@ -20,11 +20,15 @@ from meterwise.sources.landed_csv import parse_csv_records
 
 def start_csv_ingest_stream(
     spark: SparkSession, source_path: str, schema: StructType, output_path: str,
-    checkpoint_path: str, max_files_per_trigger: int = 1, available_now: bool = True,
+    checkpoint_path: str, max_bytes_per_trigger: int = 256 * 2**20, available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Parse landed CSV line files as they arrive, each exactly once."""
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
+    """Parse landed CSV line files as they arrive, each exactly once.
+
+    A batch takes waiting files up to ``max_bytes_per_trigger``, and one at least, so
+    many small files do not need a batch each.
+    """
+    lines = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(
         source_path
     )
 
