@@ -1,18 +1,14 @@
 """Daily revenue kept current from two live feeds, trips and corrections.
 
-Both feeds meet in one state per trip.  It holds, per pickup date, how many distinct
-records count and their fares, and the newest correction of the fare.  When anything
-changes a trip, what it added to the reported days is taken back and what it adds
-now is reported instead.  So it does not matter which feed runs ahead, how rows are
-batched, or how often they come.
+What has come of both feeds is stored by batch: distinct trip records with their
+fares, and deletes and updates of fares.  A batch reports what it changes on each
+day: it adds its new trips as corrected so far, and for earlier trips that it
+corrects, it takes back what they added and adds what they are worth now.  So it
+does not matter which feed runs ahead, how rows are batched, or how often they come.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,83 +16,55 @@ from pyspark.sql.types import StructType
 
 from meterwise.operators.cleaning import cast_trip_records
 from meterwise.operators.corrections import normalize_corrections
+from meterwise.sources.folders import folder_numbers, write_once
+from meterwise.streaming.trips import new_rows
 
-_STATE = ("deleted boolean, fare double, corrected long, correction_id long, "
-          "days array<int>, records array<long>, priced array<long>, fares array<double>")
-_CHANGE = "day int, trips long, fare_sum double"
-
-
-def _one_form(df: DataFrame) -> DataFrame:
-    """The same rows with one form of zero and of NaN, so that equal rows are equal in storage too."""
-    def value(name: str, kind: str) -> Column:
-        c = F.col(name)
-        return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + 0.0).alias(name) if kind == "double" else c
+_TRIP = "trip_id long, day int, fare double"
+_CORRECTION = "trip_id long, deleted boolean, fare double, corrected_at timestamp, correction_id long"
 
-    return df.select(*[value(name, kind) for name, kind in df.dtypes])
 
-
-def _trip_events(trips: DataFrame) -> DataFrame:
-    """Distinct trip records that count if their fare is valid."""
-    rows = cast_trip_records(_one_form(trips).dropDuplicates())
+def _trip_fares(rows: DataFrame) -> DataFrame:
+    """The day and fare of distinct trip records that count if their fare is valid."""
     counts = (F.col("trip_distance") >= 0) & (F.col("passenger_count") >= 1) & F.col("pickup_datetime").isNotNull()
-    return rows.where(counts).select(
-        "trip_id", F.unix_date(F.to_date("pickup_datetime")).alias("day"), F.col("fare_amount").cast("double").alias("fare"),
-        F.lit(None).cast("long").alias("corrected"), F.lit(None).cast("long").alias("correction_id"),
-        F.lit(False).alias("deleted"))
+    return cast_trip_records(rows).where(counts).select(
+        F.col("trip_id").cast("long").alias("trip_id"), F.unix_date(F.to_date("pickup_datetime")).alias("day"),
+        F.col("fare_amount").cast("double").alias("fare"))
 
 
-def _correction_events(corrections: DataFrame) -> DataFrame:
+def _fare_corrections(corrections: DataFrame) -> DataFrame:
     """Deletes, and updates of the fare."""
     rows = normalize_corrections(corrections)
     deleted = F.col("op") == "D"
     return rows.where(deleted | ((F.col("op") == "U") & F.col("fare_amount").isNotNull())).select(
-        "trip_id", F.lit(None).cast("int").alias("day"), F.col("fare_amount").cast("float").cast("double").alias("fare"),
-        F.unix_micros("corrected_at").alias("corrected"), "correction_id", deleted.alias("deleted"))
-
-
-def _valid(fare: float) -> bool:
-    return fare is not None and not math.isnan(fare) and fare >= 0
-
-
-def _reported(deleted, fare, corrected, _, days: dict) -> dict[int, tuple[int, float]]:
-    """Trips and fares that a trip adds to each day."""
-    if deleted:
-        return {}
-    if corrected is None:
-        return {day: (priced, fares) for day, (_, priced, fares) in days.items() if priced}
-    return {day: (records, records * fare) for day, (records, _, _) in days.items()} if _valid(fare) else {}
-
-
-def _change_trip(key, frames, state):
-    """Take in new events of one trip and return what they change on each day."""
-    if state.exists:
-        deleted, fare, corrected, correction_id, *lists = state.get
-        days = {day: tuple(values) for day, *values in zip(*lists, strict=True)}
-    else:
-        deleted, fare, corrected, correction_id, days = False, None, None, None, {}
-    before = _reported(deleted, fare, corrected, correction_id, days)
-    for frame in frames:
-        trip = frame["corrected"].isna().to_numpy()
-        fares = frame["fare"].to_numpy(float)
-        for day in np.unique(frame["day"].to_numpy(float)[trip]):
-            own = fares[trip & (frame["day"].to_numpy(float) == day)]
-            priced = own[own >= 0]
-            old = days.get(int(day), (0, 0, 0.0))
-            days[int(day)] = (old[0] + len(own), old[1] + len(priced), old[2] + float(priced.sum()))
-        if not trip.all():
-            deleted = deleted or bool(frame["deleted"].any())
-            updates = frame[~trip & ~frame["deleted"].to_numpy(bool)]
-            for at, number, value in zip(updates["corrected"], updates["correction_id"], updates["fare"], strict=True):
-                if corrected is None or (at, number) > (corrected, correction_id):
-                    corrected, correction_id, fare = int(at), int(number), float(value)
-    after = _reported(deleted, fare, corrected, correction_id, days)
-    state.update((deleted, fare, corrected, correction_id, list(days), *map(list, zip(*days.values(), strict=True)))
-                 if days else (deleted, fare, corrected, correction_id, [], [], [], []))
-    none = (0, 0.0)
-    changes = [(day, after.get(day, none)[0] - before.get(day, none)[0], after.get(day, none)[1] - before.get(day, none)[1])
-               for day in before.keys() | after.keys() if before.get(day) != after.get(day)]
-    if changes:
-        yield pd.DataFrame(changes, columns=["day", "trips", "fare_sum"])
+        F.col("trip_id").cast("long").alias("trip_id"), deleted.alias("deleted"),
+        F.col("fare_amount").cast("float").cast("double").alias("fare"), "corrected_at",
+        F.col("correction_id").cast("long").alias("correction_id"))
+
+
+def _stored(spark: SparkSession, path: str, schema: str, batches: list[int]) -> DataFrame:
+    """What these batches stored, with their ``batch_id``."""
+    if not batches:
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+    return spark.read.schema(f"{schema}, batch_id long").option("basePath", path).parquet(
+        *[f"{path}/batch_id={b}" for b in batches])
+
+
+def _corrected(corrections: DataFrame, batch_id: int) -> DataFrame:
+    """Per trip: whether it is deleted and its newest fare, now and before this batch, and whether the batch corrects it."""
+    def known(since: Column, name: str) -> list[Column]:
+        order = F.when(since & ~F.col("deleted"), F.struct("corrected_at", "correction_id"))
+        return [F.max(since & F.col("deleted")).alias(f"{name}_deleted"), F.max_by("fare", order).alias(f"{name}_fare")]
+
+    return corrections.groupBy("trip_id").agg(
+        *known(F.lit(True), "now"), *known(F.col("batch_id") < batch_id, "before"),
+        F.max(F.col("batch_id") == batch_id).alias("changed"))
+
+
+def _reported(trips: DataFrame, name: str, sign: int) -> DataFrame:
+    """What trips add to each day as corrected now or before; taken back if ``sign`` is -1."""
+    fare = F.coalesce(f"{name}_fare", "fare")
+    counts = ~F.coalesce(f"{name}_deleted", F.lit(False)) & (fare >= 0) & ~F.isnan(fare)
+    return trips.where(counts).select("day", F.lit(sign).alias("trips"), (fare * sign).alias("fare_sum"))
 
 
 def start_corrected_revenue_stream(
@@ -106,20 +74,30 @@ def start_corrected_revenue_stream(
 ) -> StreamingQuery:
     """Follow trip and correction files as they land, and report what each batch changes per pickup date.
 
-    A batch writes its own folder and replaces it when it is run again after a stop.
+    A batch writes its own folders and gives the same changes when it is run again after a stop.
     """
-    def feed(path: str, schema: StructType) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    def feed(path: str, schema: StructType, name: str) -> DataFrame:
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+        return rows.select(F.struct(*rows.columns).alias(name))
 
-    events = _trip_events(feed(trips_path, trips_schema)).union(
-        _correction_events(feed(corrections_path, corrections_schema)))
-    changes = events.groupBy("trip_id").applyInPandasWithState(_change_trip, _CHANGE, _STATE, "append", "NoTimeout")
+    events = feed(trips_path, trips_schema, "trip").unionByName(
+        feed(corrections_path, corrections_schema, "correction"), allowMissingColumns=True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("day").agg(F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum")).write.mode(
+        trips_at, corrections_at = f"{output_path}/_trips", f"{output_path}/_corrections"
+        rows = new_rows(batch.where("trip IS NOT NULL").select("trip.*"), batch_id, f"{output_path}/_rows")
+        write_once(_trip_fares(rows), f"{trips_at}/batch_id={batch_id}")
+        write_once(_fare_corrections(batch.where("correction IS NOT NULL").select("correction.*")),
+                   f"{corrections_at}/batch_id={batch_id}")
+        earlier = [b for b in folder_numbers(spark, trips_at, "batch_id") if b < batch_id]
+        corrected = _corrected(_stored(spark, corrections_at, _CORRECTION, [*earlier, batch_id]), batch_id)
+        new = _stored(spark, trips_at, _TRIP, [batch_id]).join(corrected, "trip_id", "left")
+        old = _stored(spark, trips_at, _TRIP, earlier).join(corrected.where("changed"), "trip_id")
+        changes = _reported(new, "now", 1).union(_reported(old, "now", 1)).union(_reported(old, "before", -1))
+        changes.groupBy("day").agg(F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum")).write.mode(
             "overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    writer = events.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

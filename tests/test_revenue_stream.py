@@ -43,3 +43,13 @@ def test_any_order_of_the_feeds(spark, small_dir, workdir, seed):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     got = {r.pickup_date: (r.trips, r.fare_sum) for r in read_corrected_revenue(spark, f"{workdir}/out").collect()}
     assert got == _plain(trips, corrections)
+
+
+def test_trips_are_not_kept_in_memory(spark, small_dir, workdir):
+    tables = [read_table(spark, small_dir, name).limit(50) for name in ("trip_records", "trip_corrections")]
+    for i, table in enumerate(tables):
+        table.write.parquet(f"{workdir}/{i}")
+    query = start_corrected_revenue_stream(spark, f"{workdir}/0", tables[0].schema, f"{workdir}/1", tables[1].schema,
+                                           f"{workdir}/out", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == [] and read_corrected_revenue(spark, f"{workdir}/out").count()
