@@ -13,7 +13,9 @@ import heapq
 import os
 import zlib
 from collections import defaultdict
+from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,9 @@ END_OF_TEXT = 2
 #: Groups that the pieces of one length are numbered in, so that no length is sorted by one task.
 RANK_GROUPS = 256
 #: Bytes of text tokenized at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 10_000_000
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 #: Words encoded in one call; the tokenizer's own results take far more memory than the ids.
 ENCODED_WORDS = 10_000
 
@@ -73,32 +75,50 @@ def _places(patterns: list[tuple[int, tuple[int, ...]]], capacity: int) -> np.nd
     return np.array(sorted(rows), np.int64).reshape(-1, 3)
 
 
+@dataclass
+class _KnownWords:
+    """Words met so far with their token ids end to end; word i has ids[starts[i]:starts[i + 1]]."""
+
+    words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(model: str):
-    """The tokenizer and the ids of words met so far; a worker keeps them from task to task."""
+    """The tokenizer and the words met so far; a worker keeps them from task to task."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(model), {}
+    return Tokenizer.from_str(model), _KnownWords()
+
 
+def _word_ids(tokenizer, known: _KnownWords, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids, and for each of the distinct words where its own begin and how many they are.
 
-def _word_ids(tokenizer, known: dict[str, bytes], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of each word, end to end, and where each word's ids begin."""
-    found = list(map(known.get, words))
-    new = [i for i, ids in enumerate(found) if ids is None]
+    Only words that are not known yet become Python strings.
+    """
+    found = pc.index_in(words, value_set=known.words)
+    new = words.filter(found.is_null())
+    coded, sizes = [known.ids], []
     for first in range(0, len(new), ENCODED_WORDS):
-        some = new[first:first + ENCODED_WORDS]
-        for i, coded in zip(some, tokenizer.encode_batch([words[i] for i in some], add_special_tokens=False),
-                            strict=True):
-            found[i] = np.array(coded.ids, np.uint32).tobytes()
-    room = KNOWN_WORDS - len(known)
-    known.update((words[i], found[i]) for i in new[:max(room, 0)])
-    starts = np.zeros(len(found) + 1, np.int64)
-    np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=starts[1:])
-    return np.frombuffer(b"".join(found), np.uint32), starts
-
-
-def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity: int, end_id: int):
+        some = [x.ids for x in tokenizer.encode_batch(new.slice(first, ENCODED_WORDS).to_pylist(),
+                                                      add_special_tokens=False)]
+        sizes.extend(map(len, some))
+        coded.append(np.fromiter(chain.from_iterable(some), np.uint32))
+    ids = np.concatenate(coded)
+    starts = np.concatenate([known.starts, known.starts[-1] + np.cumsum(np.array(sizes, np.int64))])
+    place = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+    place[place < 0] = len(known.words) + np.arange(len(new))
+    kept = min(len(new), KNOWN_WORDS - len(known.words))
+    if kept > 0:
+        known.words = pa.concat_arrays([known.words, new.slice(0, kept)])
+        known.starts = starts[:len(known.words) + 1].copy()
+        known.ids = ids[:known.starts[-1]].copy()
+    return ids, starts[place], np.diff(starts)[place]
+
+
+def _token_pieces(tokenizer, known: _KnownWords, texts: pa.Array, capacity: int, end_id: int):
     """Pieces of each text as (row, start, ids, tokens in the document).
 
     The tokenizer never joins across white space, so distinct words are encoded
@@ -106,9 +126,9 @@ def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity:
     """
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    flat, starts = _word_ids(tokenizer, known, coded.dictionary.to_pylist())
+    flat, starts, sizes = _word_ids(tokenizer, known, coded.dictionary)
     codes = coded.indices.to_numpy()
-    lengths = np.diff(starts)[codes]
+    lengths = sizes[codes]
     ends = np.cumsum(lengths)
     ids = flat[np.repeat(starts[codes] - (ends - lengths), lengths) + np.arange(lengths.sum())]
     bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
@@ -118,6 +138,19 @@ def _token_pieces(tokenizer, known: dict[str, bytes], texts: pa.Array, capacity:
             yield row, start, own[start:start + capacity], len(own)
 
 
+def _in_slices(batches):
+    """The same rows in batches of up to ``SLICE_BYTES``, so that a word is looked up once for more texts."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > SLICE_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = SEQUENCE_TOKENS, with_ids: bool = False, end_id: int = END_OF_TEXT) -> DataFrame:
     """Documents as token pieces of at most ``capacity`` ids; ``end_id`` is added to each document.
@@ -129,7 +162,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def cut(batches):
         tokenizer, known = _tokenizer(model.value)
-        for batch in batches:
+        for batch in _in_slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             size = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
             first = 0

@@ -3,12 +3,14 @@
 import os
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterwise.llm import genetic_packing
+from meterwise.llm import genetic_packing, packing
 from meterwise.llm.genetic_packing import best_fit, breed, child, fitness, pack_tightly
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -77,3 +79,31 @@ def test_packing(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert pack_tightly(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
+
+
+def test_only_unknown_words_are_encoded(monkeypatch):
+    """A worker that remembers six words, the empty one included, gives right ids for these and for others."""
+    class Letters:
+        asked = []
+
+        def encode_batch(self, words, add_special_tokens):
+            self.asked += words
+            return [SimpleNamespace(ids=[ord(x) for x in word]) for word in words]
+
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 6)
+    known = packing._KnownWords()
+    for texts, new in ((["a bc a", "", "def bc"], ["a", "bc", "", "def"]), (["bc gh ij klm", "a"], ["gh", "ij", "klm"]),
+                       (["klm gh def"], ["klm"])):
+        Letters.asked = []
+        found = packing._token_pieces(Letters(), known, pa.array(texts), 4, 1)
+        ids = defaultdict(list)
+        for row, start, piece, _ in found:
+            assert start == len(ids[row])
+            ids[row] += piece.tolist()
+        assert [ids[i] for i in range(len(texts))] == [[ord(x) for x in t.replace(" ", "")] + [1] for t in texts]
+        assert Letters.asked == new
+
+
+def test_small_batches_are_tokenized_together():
+    batches = [pa.RecordBatch.from_pydict({"text": [str(i)]}) for i in range(5)]
+    assert [b.column("text").to_pylist() for b in packing._in_slices(iter(batches))] == [list("01234")]
