@@ -41,6 +41,8 @@ FEW_HOLDERS = 16
 HUB_ROUNDS = 1
 #: 64-bit words in the bitmap of a set.
 BITMAP_WORDS = 16
+#: Bits that tell which documents are compared; several ids share one, which only affects speed.
+WANTED_BITS = 2**26
 _WORD = np.ones(256, bool)
 _WORD[SPACES] = False
 
@@ -141,6 +143,30 @@ def _may_be_similar(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
 
 
+def _wanted_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is a ``rep_id`` of ``wanted``.
+
+    Most texts are compared with no other.  A bitmap of fixed size leaves nearly all of
+    them out where they lie, so that only the rest travels to the join.
+    """
+    def bit(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(WANTED_BITS)) + 1  # Spark's bitmaps count from 1
+
+    parts = wanted.select(bit("rep_id").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    found = np.zeros((WANTED_BITS // 2**15, 2**12), np.uint8)
+    for part in parts.collect():
+        found[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    table = rows.sparkSession.sparkContext.broadcast(found.ravel())
+
+    @F.arrow_udf("boolean")
+    def occurs(bits: pa.Array) -> pa.Array:
+        at = bits.to_numpy() - 1
+        return pa.array((table.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return rows.where(occurs(bit("doc_id"))).join(wanted, F.col("doc_id") == F.col("rep_id"), "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("rep_id").alias("a"), F.col("shingles").alias("sa"))
@@ -218,7 +244,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     wanted = (pairs.select(F.col("a").alias("rep_id")).unionByName(pairs.select(F.col("b").alias("rep_id")))
               .unionByName(many.select("rep_id")).distinct())
-    sets = materialize(source.join(wanted, F.col("doc_id") == F.col("rep_id"), "left_semi")
+    sets = materialize(_wanted_rows(source.where("doc_id IS NOT NULL"), wanted)
                        .mapInArrow(sets_of, "rep_id bigint, shingles array<bigint>, bitmap array<bigint>"), "shingle-sets")
     links = materialize(_verified(pairs, sets, percent), "similar")
     groups = connected_components(links)
