@@ -15,7 +15,7 @@ import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,10 @@ SLICE_BYTES = 10_000_000
 KNOWN_WORDS = 1_000_000
 #: Words encoded in one call; the tokenizer's own results take far more memory than the ids.
 ENCODED_WORDS = 10_000
+#: Words whose ids are put together at once; a longer document is put together alone.
+JOINED_WORDS = 100_000
+#: Most pieces in a batch that goes back to Spark.
+BATCH_PIECES = 500
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -127,15 +131,21 @@ def _token_pieces(tokenizer, known: _KnownWords, texts: pa.Array, capacity: int,
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
     flat, starts, sizes = _word_ids(tokenizer, known, coded.dictionary)
-    codes = coded.indices.to_numpy()
-    lengths = sizes[codes]
-    ends = np.cumsum(lengths)
-    ids = flat[np.repeat(starts[codes] - (ends - lengths), lengths) + np.arange(lengths.sum())]
-    bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-    for row in range(len(texts)):
-        own = np.append(ids[bounds[row]:bounds[row + 1]], np.uint32(end_id)).astype("<u4")
-        for start in range(0, len(own), capacity):
-            yield row, start, own[start:start + capacity], len(own)
+    all_codes = coded.indices.to_numpy()
+    words = split.offsets.to_numpy() - split.offsets[0].as_py()
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(words, words[first] + JOINED_WORDS, "right")) - 1)
+        codes = all_codes[words[first]:words[last]]
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths)
+        ids = flat[np.repeat(starts[codes] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        bounds = np.concatenate([[0], ends])[words[first:last + 1] - words[first]]
+        for row in range(first, last):
+            own = np.append(ids[bounds[row - first]:bounds[row - first + 1]], np.uint32(end_id)).astype("<u4")
+            for start in range(0, len(own), capacity):
+                yield row, start, own[start:start + capacity], len(own)
+        first = last
 
 
 def _in_slices(batches):
@@ -168,19 +178,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             first = 0
             while first < len(texts):
                 last = max(first + 1, int(np.searchsorted(size, size[first] + SLICE_BYTES, "right")) - 1)
-                found = list(_token_pieces(tokenizer, known, texts.slice(first, last - first), capacity, end_id))
-                columns = [
-                    batch.column("doc_id").take(pa.array([first + x[0] for x in found], pa.int64())),
-                    pa.array([x[1] for x in found], pa.int64()),
-                    pa.array([len(x[2]) for x in found], pa.int64()),
-                    pa.array([zlib.crc32(x[2].tobytes()) for x in found], pa.int64()),
-                    pa.array([x[3] for x in found], pa.int64()),
-                ]
-                if with_ids:
-                    bounds = np.concatenate([[0], np.cumsum([len(x[2]) for x in found])])
-                    ids = np.concatenate([x[2] for x in found]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids))
-                yield pa.RecordBatch.from_arrays(columns, names)
+                pieces = _token_pieces(tokenizer, known, texts.slice(first, last - first), capacity, end_id)
+                for found in batched(pieces, BATCH_PIECES):
+                    columns = [
+                        batch.column("doc_id").take(pa.array([first + x[0] for x in found], pa.int64())),
+                        pa.array([x[1] for x in found], pa.int64()),
+                        pa.array([len(x[2]) for x in found], pa.int64()),
+                        pa.array([zlib.crc32(x[2].tobytes()) for x in found], pa.int64()),
+                        pa.array([x[3] for x in found], pa.int64()),
+                    ]
+                    if with_ids:
+                        bounds = np.concatenate([[0], np.cumsum([len(x[2]) for x in found])])
+                        ids = np.concatenate([x[2] for x in found]).astype(np.int32)
+                        columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                # a worker lives on after its task, and would keep this memory from those that follow
+                pa.default_memory_pool().release_unused()
                 first = last
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids

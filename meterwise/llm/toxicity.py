@@ -27,6 +27,8 @@ THRESHOLD = 0.5
 #: Hashed features: whole words and their first four bytes, which inflected words share.
 BUCKETS = 2**20
 STEM_BYTES = 4
+#: Bytes of text whose words are hashed at once; the hashes take many times as much memory.
+SLICE_BYTES = 500_000
 #: Features that a model keeps, by how well they tell the classes apart.
 KEPT_FEATURES = 2_000
 _LETTERS = np.zeros(256, bool)
@@ -35,7 +37,7 @@ _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 
 def _features(texts: pa.Array):
     """For each slice of rows: (first row, last row + 1, sorted distinct row * BUCKETS + feature)."""
-    for first, last, data, offsets in text_slices(texts):
+    for first, last, data, offsets in text_slices(texts, SLICE_BYTES):
         starts, ends, at = words(data, offsets, _LETTERS)
         sums = hash_prefix_sums(data, lower=True)
         whole = span_hashes(sums, starts, ends) >> np.uint64(44)

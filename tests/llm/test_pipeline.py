@@ -1,10 +1,15 @@
 """The corpus pipeline, stage by stage, on small documents made up for the test."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from corpus_pipeline import STAGES
+from meterwise.llm import packing, toxicity
 
 
 def _prose(seed, n=60):
@@ -47,3 +52,33 @@ def test_whole_pipeline_packs_what_is_left(spark, tables):
     packed = corpus_pipeline.run(spark, tables).collect()
     assert packed and all(r.length == len(r.ids) <= 4096 for r in packed)
     assert not {r.doc_id for r in packed} & set(range(100, 130))
+
+
+class _Letters:
+    """Gives each word one id per letter."""
+
+    def encode_batch(self, words, add_special_tokens):
+        return [SimpleNamespace(ids=[ord(x) for x in word]) for word in words]
+
+
+def _tokens(texts):
+    return sum(len(piece) - 1 for _, _, piece, _ in packing._token_pieces(_Letters(), packing._KnownWords(), texts, 4096, 1))
+
+
+def _words(texts):
+    return sum(len(keys) for _, _, keys in toxicity._features(texts))
+
+
+@pytest.mark.parametrize("work", [_tokens, _words])
+def test_memory_does_not_grow_with_the_batch(work):
+    """Stages share their workers, so what one takes at most is missing for all."""
+    peaks, found = [], []
+    for rows in (600, 2400):
+        texts = pa.array(["ab cd ef gh ij " * 60] * rows)
+        work(texts)
+        tracemalloc.start()
+        found.append(work(texts))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert found[1] == 4 * found[0] > 0
+    assert peaks[1] < 2 * peaks[0]
