@@ -17,7 +17,7 @@ from meterwise.config import DEFAULT_CONFIG, EtlConfig
 from meterwise.operators.cleaning import cast_trip_records, filter_valid_trips, require_columns
 from meterwise.plans.processing import add_features
 from meterwise.schema import FEATURE_COLUMNS
-from meterwise.sources.folders import folder_numbers, path_exists, write_once
+from meterwise.sources.folders import folder_numbers, folders_like, path_exists, write_once
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -27,18 +27,28 @@ def _trigger(writer, available_now: bool, interval: str):
 def new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """The batch's distinct rows that no earlier batch holds, stored under ``path`` and read back."""
     spark = batch.sparkSession
-    rows = batch.withColumn("landed_day", F.coalesce(F.to_date("landed_at").cast("string"), F.lit("none"))).distinct()
+    day = F.coalesce(F.to_date("landed_at").cast("string"), F.lit("none")).alias("landed_day")
+    rows = batch.select("*", day).distinct()
     own = f"{path}/batch_id={batch_id}"
     if not path_exists(spark, own):
-        earlier = [f"{path}/batch_id={b}" for b in folder_numbers(spark, path, "batch_id") if b < batch_id]
-        if earlier:
-            days = [r[0] for r in rows.select("landed_day").distinct().collect()]
-            stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*earlier)
-            rows = rows.subtract(stored.where(F.col("landed_day").isin(days)).select(*rows.columns))
+        earlier = _stored_days(spark, path, batch_id)
+        # the days need no more than one column of the batch, and new days have no stored rows to compare with
+        days = {r[0] for r in batch.select(day).distinct().collect()} if earlier else set()
+        same_days = [folder for folder, stored_day in earlier if stored_day in days]
+        if same_days:
+            stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*same_days)
+            rows = rows.subtract(stored.select(*rows.columns))
         write_once(rows, own, ("landed_day",))
     return spark.read.schema(rows.schema).parquet(own).select(*batch.columns)
 
 
+def _stored_days(spark: SparkSession, path: str, before: int) -> list[tuple[str, str]]:
+    """The folders in which batches before this one stored rows, each with its landing day."""
+    folders = [f.split("/") for f in folders_like(spark, path, "batch_id=*/landed_day=*")]
+    return [(f"{path}/{batch}/{day}", day.split("=", 1)[1]) for batch, day in folders
+            if int(batch.split("=", 1)[1]) < before]
+
+
 def clean_trip_rows(rows: DataFrame, config: EtlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cast, validate and featurize distinct raw trip rows.
 
